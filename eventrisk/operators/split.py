@@ -83,20 +83,26 @@ def split_entities(
     names: list[str] = ("train", "val", "test"),
     seed: int = DEFAULT_SEED,
     label: str | None = None,
+    population: DataFrame | None = None,
 ) -> DataFrame:
     """Splits entities, not rows: every event follows its entity.
 
+    ``population`` is the table whose distinct entities are ranked (default
+    ``df``); pass the full table when ``df`` is a filtered part of it, so that
+    an entity gets the same split in every derived table.
+
     Unstratified, the split needs no join back: the cut hashes of the entity
     ranking (one row) are broadcast and every event compares its own entity
     hash with them.  Stratified by the entity's max ``label``, the per-entity
     label is computed once and joined back on the entity.
     """
+    pop = df if population is None else population
     if label is None:
-        keys = df.select(entity).distinct()
+        keys = pop.select(entity).distinct()
         cut = split_cutoffs(keys, [entity], fractions, seed)
         h = hash_bigint(seed, entity)
         return _apply_cutoffs(df.withColumn("_h", h), cut, entity, names).drop("_h")
-    ent = df.groupBy(entity).agg(F.max(label).alias("_entity_label"))
+    ent = pop.groupBy(entity).agg(F.max(label).alias("_entity_label"))
     assigned = split_keys(ent, [entity], fractions, names, seed, ["_entity_label"])
     return df.join(assigned.drop("_entity_label"), entity)
 
