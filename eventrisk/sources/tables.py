@@ -24,6 +24,7 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 ANON_FEATURES = [f"V{i}" for i in range(1, 29)]
+ALL_ANON_COLUMNS = ["Time", *ANON_FEATURES, "Amount", "Class"]
 
 SCHEMAS: dict[str, T.StructType] = {
     "transfers": _schema(
