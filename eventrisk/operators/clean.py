@@ -13,13 +13,18 @@ from eventrisk.functions import finite_or_null, is_blank, ratio_or_null
 
 
 def dedupe_rows(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Removes exact duplicate rows.
-
-    With ``key`` the rows equal in those columns are taken to be copies (the
-    tables promise this for their ids), which shuffles only the key.  NaN equals
-    NaN here, as Spark normalises floating keys before grouping.
+    """Removes exact duplicate rows, keeping one of each.
+
+    Grouping on every column compiles to a hash aggregation with no
+    aggregate functions, whose map-side step collapses copies before the
+    shuffle; keeping "the first" row per id would instead need a sort-based
+    aggregation of the string columns.  ``key`` names the columns that identify
+    a row (the tables promise rows equal in it are copies); it documents the
+    grain and does not change the result.  NaN equals NaN here, since Spark
+    normalises floating keys before grouping.
     """
-    return df.dropDuplicates(key) if key else df.dropDuplicates()
+    del key
+    return df.dropDuplicates()
 
 
 def dedupe_report(df: DataFrame, label: str) -> DataFrame:

@@ -125,13 +125,13 @@ def velocity_features(
     from eventrisk.operators.scan import block_carry, block_window, blocks, hot_threshold, split_hot
 
     threshold = hot_threshold(df.sparkSession, hot_rows)
-    cold, hot = split_hot(df, spec, threshold)
+    cold, hot, estimate = split_hot(df, spec, threshold)
     cols = velocity_columns(spec, n, limit, order_col)
     out = cold.withColumns(cols)
     if hot is None:
         return out
     amt = spec.amount
-    hb = blocks(hot, spec, rows_per_block or threshold)
+    hb = blocks(hot, spec, rows_per_block or threshold, estimate)
     carry = block_carry(hb, spec, [amt], [amt], order_col, {"a": F.col(amt)}, n)
     w = block_window(spec)
     x = hb.withColumns({
@@ -180,11 +180,11 @@ def context_features(
     from eventrisk.operators.sequences import context_windows
 
     threshold = hot_threshold(df.sparkSession, hot_rows)
-    cold, hot = split_hot(df, spec, threshold)
+    cold, hot, estimate = split_hot(df, spec, threshold)
     out = context_windows(cold, spec, fields, n)
     if hot is None:
         return out
-    hb = blocks(hot, spec, rows_per_block or threshold)
+    hb = blocks(hot, spec, rows_per_block or threshold, estimate)
     carry = block_carry(hb, spec, [], [], spec.order[0], fields, n)
     w = block_window(spec)
     item = F.struct(*[e.alias(k) for k, e in fields.items()])
