@@ -23,7 +23,7 @@ from eventrisk.operators.sequences import first_value, last_events
 from eventrisk.operators.spec import EventSpec
 from eventrisk.operators.split import split_keys
 from eventrisk.session import run_dir
-from eventrisk.sources.sinks import write_table
+from eventrisk.sources.sinks import materialize, write_table
 from eventrisk.sources.tables import read_table
 
 BANK_SPEC = EventSpec(
@@ -243,7 +243,7 @@ def bank_sequence_vs_aggregate(spark: SparkSession, data_dir: str, out_dir: str
         "model", "roc_auc", "average_precision", ratio_or_zero("tp", F.col("tp") + F.col("fp")).alias("precision"),
         ratio_or_zero("tp", F.col("tp") + F.col("fn")).alias("recall"), F.lit(n_dis).cast("bigint").alias("disagreements"),
     )
-    result = spark.createDataFrame(out.collect(), out.schema)
+    result = materialize(spark, out, os.path.join(out_dir, "metrics"))
     data.unpersist()
     scored.unpersist()
     return result

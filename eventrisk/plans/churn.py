@@ -22,7 +22,7 @@ from eventrisk.operators.sequences import first_value, flatten_sequence
 from eventrisk.operators.spec import EventSpec
 from eventrisk.operators.split import split_keys
 from eventrisk.session import run_dir
-from eventrisk.sources.sinks import write_partitioned, write_report
+from eventrisk.sources.sinks import materialize, write_partitioned, write_report
 from eventrisk.sources.tables import read_table
 
 CHURN_SPEC = EventSpec(entity="cliente_id", order=("evento_num", "tipo", "dia", "churn"), label="churn", kind="tipo")
@@ -103,7 +103,7 @@ def churn_snapshot_models(spark: SparkSession, data_dir: str, seed: int = 42) ->
         scored = models.score(m, x.where(F.col("split") == "test")).withColumn("model", F.lit(name))
         rows = scored if rows is None else rows.unionByName(scored)
     result = _classifier_metrics(rows, "churn")
-    out = spark.createDataFrame(result.collect(), result.schema)
+    out = materialize(spark, result, os.path.join(run_dir(spark, "churn_snapshot_models"), "metrics"))
     x.unpersist()
     return out
 

@@ -41,3 +41,14 @@ def write_report(df: DataFrame, path: str) -> str:
     """Writes a small report table as JSON lines in one file."""
     df.coalesce(1).write.mode("errorifexists").json(path)
     return path
+
+
+def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Writes ``df`` as Parquet at ``path`` and returns the stored table.
+
+    Used where a job releases cached inputs after computing a result: the
+    stored table no longer depends on them, and nothing passes through the
+    Spark driver.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
