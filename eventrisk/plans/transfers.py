@@ -462,3 +462,40 @@ def approx_payee_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     return both.select("measure", F.inline(F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_q").alias("value")))).select(
         "measure", F.col("q").cast("double"), F.col("value").cast("double")
     )
+
+
+def hot_payee_report(spark: SparkSession, data_dir: str, min_share: float = 0.01, hot_rows: int | None = None) -> DataFrame:
+    """Payees holding at least ``min_share`` of the modelled rows, with their fraud rate and scan path.
+
+    One payee can receive a large share of all transfers; its ordered history
+    then decides how long the per-payee scans take.  For each such payee:
+    rows, share of all modelled rows, frauds, fraud rate, and ``split_scan``,
+    whether its history exceeds the hot-row threshold and so takes the
+    block scan of the velocity and context features.  The total row count is
+    one scalar, so the per-payee table is filtered without a global window.
+    """
+    from eventrisk.operators.scan import hot_threshold
+
+    per = modelled_transfers(spark, data_dir).groupBy("nameDest").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("isFraud") == 1).alias("frauds")
+    )
+    total = per.agg(F.sum("rows")).first()[0] or 0
+    threshold = hot_threshold(spark, hot_rows)
+    return per.where(F.col("rows") >= F.lit(min_share * total)).select(
+        F.col("nameDest").alias("name_dest"),
+        F.col("rows").cast("bigint"),
+        ratio_or_null("rows", F.lit(total)).alias("share"),
+        F.col("frauds").cast("bigint"),
+        ratio_or_null("frauds", "rows").alias("fraud_rate"),
+        (F.col("rows") > threshold).alias("split_scan"),
+    )
+
+
+HOT_PAYEE_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT * FROM transfers WHERE type IN ('TRANSFER', 'CASH_OUT')),
+per AS (SELECT nameDest, count(*) AS rows, count(*) FILTER (WHERE isFraud = 1) AS frauds FROM t GROUP BY nameDest),
+tot AS (SELECT count(*) AS n FROM t)
+SELECT nameDest AS name_dest, rows, rows / n AS share, frauds, frauds / rows AS fraud_rate, rows > 1000000 AS split_scan
+FROM per, tot
+WHERE rows >= 0.01 * n
+"""
