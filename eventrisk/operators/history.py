@@ -120,7 +120,8 @@ def velocity_features(
     ``hot_rows`` rows are cut into ordered blocks (``eventrisk.operators.scan``):
     windows run inside each block and the earlier blocks' count, sum, max, last
     order value and last ``n`` amounts are added from a one-row-per-block carry.
-    Both paths give identical values.
+    Both paths give the same values; running sums may differ in the last bits
+    of a double, since a block adds its carry in a different order.
     """
     from eventrisk.operators.scan import block_carry, block_window, blocks, hot_threshold, split_hot
 
