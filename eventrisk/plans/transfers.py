@@ -56,15 +56,28 @@ v AS (
 """
 
 
-def kept_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct transfers of every type."""
-    return dedupe_rows(read_table(spark, data_dir, "transfers"), ["tx_id"])
+def _distinct(t: DataFrame, columns: list[str] | None) -> DataFrame:
+    """One row per transfer.
 
+    Rows equal in tx_id are whole copies, so removing duplicates of any
+    projection that keeps tx_id leaves exactly one row per transfer.  Naming
+    the columns a job needs lets the scan read only those and the dedupe
+    shuffle carry only those.
+    """
+    if columns is not None:
+        t = t.select(*dict.fromkeys(["tx_id", *columns]))
+    return dedupe_rows(t, ["tx_id"])
+
+
+def kept_transfers(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct transfers of every type, with all columns or only ``columns`` (plus tx_id)."""
+    return _distinct(read_table(spark, data_dir, "transfers"), columns)
 
-def modelled_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def modelled_transfers(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Distinct TRANSFER and CASH_OUT rows; the type filter reaches the Parquet scan."""
     t = read_table(spark, data_dir, "transfers").where(F.col("type").isin(MODELLED_TYPES))
-    return dedupe_rows(t, ["tx_id"])
+    return _distinct(t, columns)
 
 
 def transfer_features(spark: SparkSession, data_dir: str, hot_rows: int | None = None, n: int = 6, limit: float = LIMIT) -> DataFrame:
@@ -141,7 +154,7 @@ FROM f JOIN sp USING (nameDest)
 
 def structuring_hits(spark: SparkSession, data_dir: str, hot_rows: int | None = None) -> DataFrame:
     """Per payee: modelled rows, structuring signals and signals on true frauds."""
-    t = modelled_transfers(spark, data_dir)
+    t = modelled_transfers(spark, data_dir, ["step", "amount", "nameDest", "isFraud"])
     f = velocity_features(t, TRANSFER_SPEC, n=6, limit=LIMIT, hot_rows=hot_rows)
     return f.groupBy(F.col("nameDest").alias("name_dest")).agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),
@@ -375,7 +388,7 @@ CENSUS_QS = [0.5, 0.75, 0.9, 0.95, 0.99]
 
 def payee_history_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long payee histories are, and the window length they suggest (floor of p90)."""
-    per = kept_transfers(spark, data_dir).groupBy("nameDest").agg(F.count(F.lit(1)).alias("c"))
+    per = kept_transfers(spark, data_dir, ["nameDest"]).groupBy("nameDest").agg(F.count(F.lit(1)).alias("c"))
     out = per.agg(
         F.count(F.lit(1)).cast("bigint").alias("payees"),
         F.avg((F.col("c") > 1).cast("double")).alias("multi_share"),
@@ -399,7 +412,7 @@ FROM per
 
 def mixed_label_payees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payees carrying both labels, and history length by whether a payee has any fraud."""
-    per = kept_transfers(spark, data_dir).groupBy("nameDest").agg(
+    per = kept_transfers(spark, data_dir, ["nameDest", "isFraud"]).groupBy("nameDest").agg(
         F.count(F.lit(1)).alias("c"), F.max("isFraud").cast("int").alias("any_fraud"), F.min("isFraud").alias("_lo")
     )
     out = per.groupBy("any_fraud").agg(
@@ -453,7 +466,7 @@ def approx_payee_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     ``percentile_approx`` keeps a bounded summary per task (rank error about
     1/accuracy), so it suits tables far too large for exact percentiles.
     """
-    t = kept_transfers(spark, data_dir)
+    t = kept_transfers(spark, data_dir, ["nameDest", "amount"])
     per = t.groupBy("nameDest").agg(F.count(F.lit(1)).cast("double").alias("v"))
     qs = CENSUS_QS
     a = per.agg(F.percentile_approx("v", qs, accuracy).alias("_q")).select(F.lit("rows_per_payee").alias("measure"), "_q")
@@ -476,7 +489,7 @@ def hot_payee_report(spark: SparkSession, data_dir: str, min_share: float = 0.01
     """
     from eventrisk.operators.scan import hot_threshold
 
-    per = modelled_transfers(spark, data_dir).groupBy("nameDest").agg(
+    per = modelled_transfers(spark, data_dir, ["nameDest", "isFraud"]).groupBy("nameDest").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("isFraud") == 1).alias("frauds")
     )
     total = per.agg(F.sum("rows")).first()[0] or 0
