@@ -309,7 +309,7 @@ def table_profile(spark: SparkSession, data_dir: str, table: str = "transfers")
 
 def type_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percentage of transfers per type, among all rows and among fraud rows."""
-    t = kept_transfers(spark, data_dir)
+    t = kept_transfers(spark, data_dir, ["type", "isFraud"])
     per = t.groupBy("type").agg(F.count(F.lit(1)).alias("_all"), F.count_if(F.col("isFraud") == 1).alias("_fraud"))
     long = per.select("type", F.inline(F.array(
         F.struct(F.lit("all").alias("scope"), F.col("_all").alias("rows")),
@@ -329,7 +329,7 @@ SELECT scope, type, count(*) AS rows, 100.0 * count(*) / sum(count(*)) OVER (PAR
 
 def fraud_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type by fraud label counts, zero filled, with the fraud rate."""
-    t = kept_transfers(spark, data_dir)
+    t = kept_transfers(spark, data_dir, ["type", "isFraud"])
     out = t.groupBy("type").agg(
         F.count_if(F.col("isFraud") == 0).cast("bigint").alias("clean"), F.count_if(F.col("isFraud") == 1).cast("bigint").alias("fraud")
     )
@@ -345,7 +345,7 @@ FROM t GROUP BY type
 
 def earliest_frauds(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """The first ``k`` fraud transfers by step then tx_id (a top-k report)."""
-    t = kept_transfers(spark, data_dir).where(F.col("isFraud") == 1)
+    t = kept_transfers(spark, data_dir, ["step", "type", "amount", "nameOrig", "nameDest", "isFraud"]).where(F.col("isFraud") == 1)
     top = t.orderBy("step", "tx_id").limit(k).select("tx_id", "step", "type", "amount", "nameOrig", "nameDest")
     from pyspark.sql import Window
 
@@ -362,7 +362,7 @@ FROM t WHERE isFraud = 1 ORDER BY step, tx_id LIMIT 6
 
 def limit_breakdown(spark: SparkSession, data_dir: str, limit: float = LIMIT) -> DataFrame:
     """Positives below and at or above the limit, and the recall of the existing rule flag."""
-    t = kept_transfers(spark, data_dir)
+    t = kept_transfers(spark, data_dir, ["amount", "isFraud", "isFlaggedFraud"])
     pos = F.col("isFraud") == 1
     out = t.agg(
         F.count_if(pos).cast("bigint").alias("positives"),
