@@ -170,8 +170,12 @@ FROM f GROUP BY nameDest
 """
 
 
+CONTEXT_COLUMNS = ["step", "type", "amount", "nameDest", "oldbalanceDest", "newbalanceDest", "isFraud"]
+
+
 def _context_input(spark: SparkSession, data_dir: str, hot_rows: int | None) -> DataFrame:
-    t = modelled_transfers(spark, data_dir)
+    """Modelled rows with velocity features, carrying only what the context windows read."""
+    t = modelled_transfers(spark, data_dir, CONTEXT_COLUMNS)
     return velocity_features(t, TRANSFER_SPEC, n=6, limit=LIMIT, hot_rows=hot_rows)
 
 
