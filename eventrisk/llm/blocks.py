@@ -6,7 +6,7 @@ would move several times the corpus.  Instead documents are dealt into blocks of
 bounded size; a block sends each distinct key once, as sorted hashes packed into
 one binary per key range, and gets back one small value per key.
 
-    blocks = in_blocks(docs)                # doc_id, text, rest, block
+    blocks = in_blocks(docs, block_count(docs))   # doc_id, text, rest, block
     asked = ask(blocks, f)                  # f: documents of a block -> distinct keys and a value each
     answers = answer(asked, g, kind=1)      # g: entries of one key range from all blocks -> a value each
     out = finish(blocks, h, answers, schema)   # h: documents of a block with its answers -> result rows
@@ -31,14 +31,17 @@ _ASKED = "block int, bucket int, keys binary, vals binary"
 _ANSWERS = "block int, kind int, bucket int, data binary"
 
 
-def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``doc_id``, ``text``, the other columns as struct ``rest``, and the block of each document.
+def block_count(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> int:
+    """How many blocks of about ``block_bytes`` of text ``docs`` fill, and at least one per shuffle partition."""
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / block_bytes))
+
 
-    Blocks hold about ``block_bytes`` of text and follow from the row itself, so a
-    recomputed task deals alike.
+def in_blocks(docs: DataFrame, count: int) -> DataFrame:
+    """``doc_id``, ``text``, the other columns as struct ``rest``, and one of ``count`` blocks for each document.
+
+    The block follows from the row itself, so a recomputed task deals alike.
     """
-    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-    count = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / block_bytes))
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     return docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -104,9 +107,11 @@ def answer(asked: DataFrame, decide: Callable, kind: int, dtype: type) -> DataFr
     """For each key range, ``decide(group, values, n)`` gives one value per entry.
 
     ``group`` numbers the distinct keys of the range from 0 to ``n - 1``; ``values`` are of ``dtype``.
+    Entries come in the order of their blocks.
     """
 
     def reply(part: pa.Table) -> pa.Table:
+        part = part.sort_by("block")
         keys = [unpack_keys(x) for x in part["keys"].to_pylist()]
         values = np.concatenate([np.frombuffer(x, dtype) for x in part["vals"].to_pylist()])
         distinct, group = np.unique(np.concatenate(keys), return_inverse=True)

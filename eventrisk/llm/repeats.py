@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrisk.llm.blocks import answer, ask, distinct_keys, finish, in_blocks
+from eventrisk.llm.blocks import answer, ask, block_count, distinct_keys, finish, in_blocks
 from eventrisk.llm.words import hashes_of, window_hashes, words_of
 from eventrisk.sources.tables import read_table
 
@@ -89,7 +89,7 @@ def drop_repeats(docs: DataFrame, window: int = 13, keep_layout: bool = True) ->
     ``n_removed`` are replaced.  Windows are compared by 64-bit hashes.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
-    blocks = in_blocks(docs.select("doc_id", "text", *[F.col(f"`{c}`") for c in others]))
+    blocks = in_blocks(docs.select("doc_id", "text", *[F.col(f"`{c}`") for c in others]), block_count(docs))
 
     def send_anchors(part: pa.Table, _: dict) -> tuple[np.ndarray, np.ndarray]:
         hashes, owner = _of_all([_anchors(hashes_of(words_of(t)), window)[1] for t in part["text"].to_pylist()])
