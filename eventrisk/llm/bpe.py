@@ -181,7 +181,10 @@ class Codec:
         return out
 
 
-codec = cache(Codec)
+@cache
+def codec(path: str) -> Codec:
+    """The codec of a rank file, made once per worker."""
+    return Codec(path)
 
 
 def _numbers(ids: str) -> np.ndarray:

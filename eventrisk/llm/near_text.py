@@ -73,6 +73,30 @@ def _signed(size: int):
     return sign
 
 
+def _listed(size: int):
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_set(t, size).view(np.int64) for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({"key": batch["key"], "bands": pa.array(sets, pa.list_(pa.int64()))})
+
+    return shingles
+
+
+def _rarest(listed: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each set of which one at least is also among those of any set alike enough.
+
+    If ``percent`` % of the union is common, at most the rest of a set is missing from the other one.  So
+    one more than that, in an order that is the same for all sets, must hold a common shingle.  Returns
+    ``key``, ``bucket`` (the shingle), its place ``at`` from 0 in that order, and the set's size ``n``.
+    """
+    flat = listed.select("key", F.explode("bands").alias("shingle"))
+    counts = flat.groupBy("shingle").count()
+    ranked = flat.join(counts, "shingle").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("all"))
+    needed = F.size("all") - F.ceil(F.size("all") * percent / 100) + 1
+    few = ranked.select("key", F.size("all").alias("n"), F.posexplode(F.slice("all", 1, needed.cast("int"))))
+    return few.select("key", F.col("col.shingle").alias("bucket"), F.col("pos").alias("at"), "n")
+
+
 def _alike(share: float):
     """Keeps the pairs whose signatures leave a similarity of ``share`` possible."""
 
@@ -119,24 +143,32 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     kinds = "key struct<id: long, text: long>, n_shingles long, same binary, bytes binary, bands array<long>"
     signed = stored(keyed.mapInArrow(_signed(shingle_words), kinds), "signatures")
     classes = stored(signed.where("same is not null").groupBy("same").agg(F.min("key").alias("key"), F.min("bytes").alias("bytes"), F.min("bands").alias("bands")), "classes")
-    buckets = classes.select("key", F.explode("bands").alias("bucket"))
-    groups = buckets.groupBy("bucket").agg(F.min("key").alias("centre"), F.count("*").alias("size")).where("size > 1")
-    members = stored(buckets.join(groups, "bucket"), "buckets")
-    links = _links(keyed, classes, members.where("key > centre").select(F.col("centre").alias("a"), F.col("key").alias("b")), shingle_words, percent)
+    members = _buckets(classes.select("key", F.explode("bands").alias("bucket")))
+    confirm = lambda pairs: _links(keyed, classes, pairs, shingle_words, percent)
+    star = members.where("key > centre")
+    # Most members of a group are alike to its first document; only what that leaves apart is looked at further.
+    links = confirm(star.groupBy(F.col("key").alias("b")).agg(F.min("centre").alias("a")).select("a", "b"))
+    roots = components(links)
+    apart = _rooted(_rooted(star.select(F.col("centre").alias("a"), F.col("key").alias("b")), roots, "a"), roots, "b")
+    links = links.unionAll(confirm(apart.where("root_a <> root_b").select("a", "b")))
+    split = _split(members, components(links)).select(F.col("b").alias("key")).distinct()
+    again = keyed.join(split, "key", "left_semi").groupBy("key").agg(F.min("text").alias("text"))
+    listed = stored(again.mapInArrow(_listed(shingle_words), "key struct<id: long, text: long>, bands array<long>"), "open-sets")
+    members = _buckets(_rarest(listed, percent))
     centres = _FIRST_CENTRES
     while True:
         roots = components(links)
-        placed = members.select("bucket", "size", "key").join(roots.withColumnRenamed("id", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-        split = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most").select("bucket")
-        open_buckets = stored(placed.join(split, "bucket"), "split-buckets")
+        open_buckets = stored(_split(members, roots), "split-buckets")
         if open_buckets.isEmpty():
             break
-        chance: Column = F.pmod(F.xxhash64("key"), F.lit(1 << 20)) * F.col("size") < F.lit(centres << 20)
-        chosen = open_buckets.where(chance).select("bucket", F.col("key").alias("a"), F.col("root").alias("root_a"))
-        pairs = open_buckets.join(chosen, "bucket").where("root <> root_a").select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b"))
-        more = _links(keyed, classes, pairs, shingle_words, percent)
-        links = links.unionAll(more)
-        members = open_buckets.where(F.col("size") > centres).select("bucket", "size", "key")
+        chance: Column = F.pmod(F.xxhash64("b"), F.lit(1 << 20)) * F.col("size") < F.lit(centres << 20)
+        chosen = open_buckets.where(chance).select("bucket", F.col("b").alias("a"), F.col("root_b").alias("root_a"), F.col("at").alias("at_a"), F.col("n").alias("n_a"))
+        # If this is the first shingle that both hold, no more than the rest of either set can be common.
+        rest = F.least(F.col("n") - F.col("at"), F.col("n_a") - F.col("at_a"))
+        possible = rest * (100 + percent) >= percent * (F.col("n") + F.col("n_a"))
+        pairs = open_buckets.join(chosen, "bucket").where((F.col("root_a") != F.col("root_b")) & possible).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        links = links.unionAll(confirm(pairs))
+        members = open_buckets.where(F.col("size") > centres).drop("root_b").withColumnRenamed("b", "key")
         centres *= 8
         if members.isEmpty():
             roots = components(links)
@@ -152,6 +184,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     )
 
 
+def _buckets(buckets: DataFrame) -> DataFrame:
+    """Adds ``centre`` and ``size`` to the rows ``bucket``, ``key`` of every bucket that several keys share."""
+    groups = buckets.groupBy("bucket").agg(F.min("key").alias("centre"), F.count("*").alias("size")).where("size > 1")
+    return stored(buckets.join(groups, "bucket"), "buckets")
+
+
+def _split(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members ``b`` of the buckets whose members are in several components."""
+    placed = _rooted(members.drop("centre").withColumnRenamed("key", "b"), roots, "b")
+    split = placed.groupBy("bucket").agg(F.min("root_b").alias("least"), F.max("root_b").alias("most")).where("least < most")
+    return placed.join(split.select("bucket"), "bucket")
+
+
+def _rooted(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
+    """Adds ``root_<column>``, the component of the key in ``column``, which may be its own."""
+    named = roots.toDF(column, f"root_{column}")
+    return rows.join(named, column, "left").withColumn(f"root_{column}", F.coalesce(f"root_{column}", column))
+
+
 def _links(keyed: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are alike, written to the shared folder."""
     ends = "a struct<id: long, text: long>, b struct<id: long, text: long>"
