@@ -9,6 +9,7 @@ from eventrisk.functions.exprs import (
     logistic_loss_term,
     ratio_or_null,
     ratio_or_zero,
+    trimmed,
     sigmoid,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "logistic_loss_term",
     "ratio_or_null",
     "ratio_or_zero",
+    "trimmed",
     "sigmoid",
 ]

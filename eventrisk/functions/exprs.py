@@ -37,9 +37,14 @@ def finite_or_null(c: str | Column) -> Column:
 
 
 def is_blank(c: str | Column) -> Column:
-    """True when the text is null or empty after trimming spaces."""
+    """True when the text is null or holds nothing but white space."""
     c = col_of(c)
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | (trimmed(c) == "")
+
+
+def trimmed(c: str | Column) -> Column:
+    """The text without white space of any kind at its ends."""
+    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
 
 
 def epoch_micros(ts: str | Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventrisk.functions import finite_or_null, is_blank, ratio_or_null
+from eventrisk.functions import finite_or_null, is_blank, ratio_or_null, trimmed
 
 
 def dedupe_rows(df: DataFrame, key: list[str] | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def drop_missing_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     """Drops rows whose key is null or blank, trimming the kept keys."""
     out = df
     for k in keys:
-        out = out.where(~is_blank(k)).withColumn(k, F.trim(F.col(k)))
+        out = out.where(~is_blank(k)).withColumn(k, trimmed(k))
     return out
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventrisk.functions import epoch_micros
+from eventrisk.operators.scan import BLOCK_WIDTH, block_window, blocks, carried_items, with_carry
 from eventrisk.operators.spec import EventSpec
 
 UNBOUNDED = Window.unboundedPreceding
@@ -111,88 +112,50 @@ def velocity_features(
     n: int = 6,
     limit: float = 10000.0,
     order_col: str = "step",
-    hot_rows: int | None = None,
-    rows_per_block: int | None = None,
+    width: int = BLOCK_WIDTH,
 ) -> DataFrame:
     """Adds gap, prior_count, prior_sum, prior_max, recent_sum, recent_count and signal.
 
-    Ordinary entities use one window over the entity.  Entities with more than
-    ``hot_rows`` rows are cut into ordered blocks (``eventrisk.operators.scan``):
-    windows run inside each block and the earlier blocks' count, sum, max, last
-    order value and last ``n`` amounts are added from a one-row-per-block carry.
-    Both paths give the same values; running sums may differ in the last bits
-    of a double, since a block adds its carry in a different order.
+    Windows run inside blocks of an entity's history, to which the earlier
+    blocks' count, sum, max, last order value and last ``n`` amounts are added
+    (``eventrisk.operators.scan``), so an entity with very many rows is spread
+    over many tasks.  Running sums may differ from those of one window over the
+    entity in the last bits of a double.
     """
-    from eventrisk.operators.scan import block_carry, block_window, blocks, hot_threshold, split_hot
-
-    threshold = hot_threshold(df.sparkSession, hot_rows)
-    cold, hot, estimate = split_hot(df, spec, threshold)
-    cols = velocity_columns(spec, n, limit, order_col)
-    out = cold.withColumns(cols)
-    if hot is None:
-        return out
-    amt = spec.amount
-    hb = blocks(hot, spec, rows_per_block or threshold, estimate)
-    carry = block_carry(hb, spec, [amt], [amt], order_col, {"a": F.col(amt)}, n)
-    w = block_window(spec)
-    x = hb.withColumns({
-        "_i": F.row_number().over(w) - 1,
+    amt, w = spec.amount, block_window(spec)
+    x = with_carry(blocks(df, spec, width), spec, [amt], [amt], order_col, {"a": F.col(amt)}, n).withColumns({
         "_ls": F.sum(amt).over(w.rowsBetween(UNBOUNDED, -1)),
         "_lm": F.max(amt).over(w.rowsBetween(UNBOUNDED, -1)),
         "_rs": F.sum(amt).over(w.rowsBetween(-n, -1)),
         "_rc": F.count(amt).over(w.rowsBetween(-n, -1)),
         "_prev": F.lag(order_col).over(w),
-    }).join(carry, [spec.entity, "_blk"])
-    need = F.greatest(F.lit(n) - F.col("_i"), F.lit(0))
-    start = F.greatest(F.size("_c_tail") - need + 1, F.lit(1))
-    carried = F.slice("_c_tail", start, need)
+    })
+    carried = carried_items(n)
     carried_sum = F.aggregate(carried, F.lit(0.0), lambda acc, e: acc + F.coalesce(e["a"], F.lit(0.0)))
-    carried_cnt = F.size(F.filter(carried, lambda e: e["a"].isNotNull()))
     prior_count = (F.col("_i") + F.col("_c_rows")).cast("int")
     prior_max = F.coalesce(F.greatest(F.col("_lm"), F.col(f"_c_max_{amt}")), F.lit(0.0))
     recent_sum = F.coalesce(F.col("_rs"), F.lit(0.0)) + carried_sum
-    hot_out = x.withColumns({
+    features = {
         "gap": F.coalesce(F.col(order_col) - F.coalesce(F.col("_prev"), F.col("_c_last")), F.lit(0)).cast("int"),
         "prior_count": prior_count,
         "prior_sum": F.coalesce(F.col("_ls"), F.lit(0.0)) + F.coalesce(F.col(f"_c_sum_{amt}"), F.lit(0.0)),
         "prior_max": prior_max,
         "recent_sum": recent_sum,
-        "recent_count": (F.col("_rc") + carried_cnt).cast("int"),
+        "recent_count": (F.col("_rc") + F.size(F.filter(carried, lambda e: e["a"].isNotNull()))).cast("int"),
         "signal": ((recent_sum >= limit) & (prior_max < limit) & (prior_count > 0)).cast("int"),
-    })
-    return out.unionByName(hot_out.select(*out.columns))
+    }
+    return x.select(*df.columns, *[c.alias(k) for k, c in features.items()])
 
 
-def context_features(
-    df: DataFrame,
-    spec: EventSpec,
-    fields: dict[str, Column],
-    n: int = 13,
-    hot_rows: int | None = None,
-    rows_per_block: int | None = None,
-) -> DataFrame:
+def context_features(df: DataFrame, spec: EventSpec, fields: dict[str, Column], n: int = 13, width: int = BLOCK_WIDTH) -> DataFrame:
     """Adds ``context`` (the previous ``n`` events as structs, oldest first, unpadded) and ``length``.
 
-    Rows with no earlier event are dropped.  Hot entities use ordered blocks
-    with the last ``n`` items of earlier blocks carried in, as in
-    ``velocity_features``.
+    Rows with no earlier event are dropped.  Histories are scanned in blocks, as
+    in ``velocity_features``.
     """
-    from eventrisk.operators.scan import block_carry, block_window, blocks, hot_threshold, split_hot
-    from eventrisk.operators.sequences import context_windows
-
-    threshold = hot_threshold(df.sparkSession, hot_rows)
-    cold, hot, estimate = split_hot(df, spec, threshold)
-    out = context_windows(cold, spec, fields, n)
-    if hot is None:
-        return out
-    hb = blocks(hot, spec, rows_per_block or threshold, estimate)
-    carry = block_carry(hb, spec, [], [], spec.order[0], fields, n)
-    w = block_window(spec)
     item = F.struct(*[e.alias(k) for k, e in fields.items()])
-    x = hb.withColumns({"_i": F.row_number().over(w) - 1, "_ctx": F.collect_list(item).over(w.rowsBetween(-n, -1))})
-    x = x.join(carry, [spec.entity, "_blk"])
-    need = F.greatest(F.lit(n) - F.col("_i"), F.lit(0))
-    start = F.greatest(F.size("_c_tail") - need + 1, F.lit(1))
-    ctx = F.concat(F.slice("_c_tail", start, need), F.col("_ctx"))
-    hot_out = x.withColumn("context", ctx).withColumn("length", F.size("context").cast("int")).where(F.col("length") > 0)
-    return out.unionByName(hot_out.select(*out.columns))
+    x = with_carry(blocks(df, spec, width), spec, [], [], spec.order[0], fields, n)
+    x = x.withColumn("_ctx", F.collect_list(item).over(block_window(spec).rowsBetween(-n, -1)))
+    context = F.concat(carried_items(n), F.col("_ctx"))
+    out = x.select(*df.columns, context.alias("context")).withColumn("length", F.size("context").cast("int"))
+    return out.where(F.col("length") > 0)

@@ -195,7 +195,7 @@ def curve_areas(df: DataFrame, by: list[str], score: str = "score", label: str =
     )
     return agg.select(
         *by,
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc") / F.col("P") / F.col("N")).alias("roc_auc"),
         ratio_or_zero("_ap", "P").alias("average_precision"),
     )
 

@@ -102,11 +102,13 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     d = distinct_rows(spark, data_dir).select(*[F.col(c).cast("double") for c in CORR_FEATURES])
     vec = models.assembler(CORR_FEATURES, "v").transform(d).select("v")
     matrix = Correlation.corr(vec, "v", "pearson").first()[0].toArray()
+    spread = d.agg(*[(F.min(c) == F.max(c)).alias(c) for c in CORR_FEATURES]).first()
+    constant = {c for c in CORR_FEATURES if spread[c]}  # no variance, so no correlation, not even with itself
     rows = []
     for i, a in enumerate(CORR_FEATURES):
         for j, b in enumerate(CORR_FEATURES):
             v = float(matrix[i][j])
-            rows.append((a, b, None if v != v else v))
+            rows.append((a, b, None if v != v or a in constant or b in constant else v))
     schema = T.StructType([T.StructField("a", T.StringType()), T.StructField("b", T.StringType()), T.StructField("corr", T.DoubleType())])
     return spark.createDataFrame(rows, schema)
 

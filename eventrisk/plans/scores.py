@@ -639,8 +639,7 @@ def card_early_alert_eval(spark: SparkSession, data_dir: str, t: float = 0.5, ou
         ratio_or_null("_ca", "customers_with_precursors").alias("early_alert_rate"),
         ratio_or_null("_sa", "_s").alias("strike_recall"),
     )
-    if out_dir is not None:
-        write_report(result, out_dir)
+    write_report(result, out_dir or run_dir(spark, "card_early_alert_eval"))
     return result
 
 

@@ -80,7 +80,7 @@ def modelled_transfers(spark: SparkSession, data_dir: str, columns: list[str] |
     return _distinct(t, columns)
 
 
-def transfer_features(spark: SparkSession, data_dir: str, hot_rows: int | None = None, n: int = 6, limit: float = LIMIT) -> DataFrame:
+def transfer_features(spark: SparkSession, data_dir: str, n: int = 6, limit: float = LIMIT) -> DataFrame:
     """Modelled rows with balance errors, limit ratio, velocity features, signal and account split."""
     t = modelled_transfers(spark, data_dir)
     t = t.withColumns({
@@ -88,7 +88,7 @@ def transfer_features(spark: SparkSession, data_dir: str, hot_rows: int | None =
         "error_dest": F.col("oldbalanceDest") + F.col("amount") - F.col("newbalanceDest"),
         "amount_ratio": F.col("amount") / F.lit(limit),
     })
-    feats = velocity_features(t, TRANSFER_SPEC, n=n, limit=limit, order_col="step", hot_rows=hot_rows)
+    feats = velocity_features(t, TRANSFER_SPEC, n=n, limit=limit, order_col="step")
     return split_entities(feats, "nameDest")
 
 
@@ -117,7 +117,7 @@ def training_statistics(train: DataFrame, cols: list[str], ddof: int = 1) -> Dat
     return wide.select(F.inline(F.array(*structs)))
 
 
-def transfer_feature_build(spark: SparkSession, data_dir: str, out_dir: str | None = None, hot_rows: int | None = None) -> DataFrame:
+def transfer_feature_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mobile-money preprocessing, written by split with its fitted statistics.
 
     Writes: rows and positives before and after dedupe, the feature table
@@ -126,7 +126,7 @@ def transfer_feature_build(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out_dir = out_dir or run_dir(spark, "transfer_feature_build")
     write_report(dedupe_report(read_table(spark, data_dir, "transfers"), "isFraud"), os.path.join(out_dir, "dedupe_report"))
-    feats = transfer_features(spark, data_dir, hot_rows=hot_rows)
+    feats = transfer_features(spark, data_dir)
     table = feats.select(
         "tx_id", F.col("nameDest").alias("name_dest"), "step", "split", "error_orig", "error_dest", "amount_ratio",
         "prior_count", "prior_sum", "prior_max", "recent_sum", "recent_count", "signal",
@@ -152,10 +152,10 @@ FROM f JOIN sp USING (nameDest)
 """
 
 
-def structuring_hits(spark: SparkSession, data_dir: str, hot_rows: int | None = None) -> DataFrame:
+def structuring_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per payee: modelled rows, structuring signals and signals on true frauds."""
     t = modelled_transfers(spark, data_dir, ["step", "amount", "nameDest", "isFraud"])
-    f = velocity_features(t, TRANSFER_SPEC, n=6, limit=LIMIT, hot_rows=hot_rows)
+    f = velocity_features(t, TRANSFER_SPEC, n=6, limit=LIMIT)
     return f.groupBy(F.col("nameDest").alias("name_dest")).agg(
         F.count(F.lit(1)).cast("bigint").alias("events"),
         F.count_if(F.col("signal") == 1).cast("bigint").alias("signals"),
@@ -173,10 +173,10 @@ FROM f GROUP BY nameDest
 CONTEXT_COLUMNS = ["step", "type", "amount", "nameDest", "oldbalanceDest", "newbalanceDest", "isFraud"]
 
 
-def _context_input(spark: SparkSession, data_dir: str, hot_rows: int | None) -> DataFrame:
+def _context_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Modelled rows with velocity features, carrying only what the context windows read."""
     t = modelled_transfers(spark, data_dir, CONTEXT_COLUMNS)
-    return velocity_features(t, TRANSFER_SPEC, n=6, limit=LIMIT, hot_rows=hot_rows)
+    return velocity_features(t, TRANSFER_SPEC, n=6, limit=LIMIT)
 
 
 def _context_fields() -> dict:
@@ -190,7 +190,7 @@ def _context_fields() -> dict:
     }
 
 
-def transfer_context_windows(spark: SparkSession, data_dir: str, n: int = 13, out_dir: str | None = None, hot_rows: int | None = None) -> DataFrame:
+def transfer_context_windows(spark: SparkSession, data_dir: str, n: int = 13, out_dir: str | None = None) -> DataFrame:
     """For each modelled row after a payee's first: the payee's previous ``n`` rows, the row's label and split.
 
     Writes the windows partitioned by split, reads them back (a missing or
@@ -198,8 +198,8 @@ def transfer_context_windows(spark: SparkSession, data_dir: str, n: int = 13, ou
     gap and both balances (sample deviation, zero as 1).
     """
     out_dir = out_dir or run_dir(spark, "transfer_context_windows")
-    base = _context_input(spark, data_dir, hot_rows)
-    ctx = context_features(base, TRANSFER_SPEC, _context_fields(), n, hot_rows=hot_rows)
+    base = _context_input(spark, data_dir)
+    ctx = context_features(base, TRANSFER_SPEC, _context_fields(), n)
     ctx = split_entities(ctx, "nameDest", population=base)
     table = ctx.select(
         "tx_id", F.col("nameDest").alias("name_dest"), "context", "length", F.col("isFraud").cast("tinyint").alias("label"), "split"
@@ -231,7 +231,7 @@ FROM c JOIN sp USING (nameDest) WHERE len(context) > 0
 """
 
 
-def context_channel_stats(spark: SparkSession, data_dir: str, n: int = 13, hot_rows: int | None = None) -> DataFrame:
+def context_channel_stats(spark: SparkSession, data_dir: str, n: int = 13) -> DataFrame:
     """Min, max, mean and population deviation per channel of the left-padded context windows.
 
     Computed without materialising the windows: a row at 0-based position k of
@@ -240,7 +240,7 @@ def context_channel_stats(spark: SparkSession, data_dir: str, n: int = 13, hot_r
     weighted aggregation over the rows gives the same statistics as one over
     the n-times-larger padded windows.
     """
-    base = _context_input(spark, data_dir, hot_rows)
+    base = _context_input(spark, data_dir)
     counts = base.groupBy("nameDest").agg(F.count(F.lit(1)).alias("_c"))
     x = base.join(counts, "nameDest")
     mult = F.least(F.lit(n), F.col("_c") - 1 - F.col("prior_count")).cast("double")
@@ -481,30 +481,24 @@ def approx_payee_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     )
 
 
-def hot_payee_report(spark: SparkSession, data_dir: str, min_share: float = 0.01, hot_rows: int | None = None) -> DataFrame:
-    """Payees holding at least ``min_share`` of the modelled rows, with their fraud rate and scan path.
+def hot_payee_report(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Payees holding at least ``min_share`` of the modelled rows, with their fraud rate.
 
     One payee can receive a large share of all transfers; its ordered history
     then decides how long the per-payee scans take.  For each such payee:
-    rows, share of all modelled rows, frauds, fraud rate, and ``split_scan``,
-    whether its history exceeds the hot-row threshold and so takes the
-    block scan of the velocity and context features.  The total row count is
+    rows, share of all modelled rows, frauds and fraud rate.  The total row count is
     one scalar, so the per-payee table is filtered without a global window.
     """
-    from eventrisk.operators.scan import hot_threshold
-
     per = modelled_transfers(spark, data_dir, ["nameDest", "isFraud"]).groupBy("nameDest").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("isFraud") == 1).alias("frauds")
     )
     total = per.agg(F.sum("rows")).first()[0] or 0
-    threshold = hot_threshold(spark, hot_rows)
     return per.where(F.col("rows") >= F.lit(min_share * total)).select(
         F.col("nameDest").alias("name_dest"),
         F.col("rows").cast("bigint"),
         ratio_or_null("rows", F.lit(total)).alias("share"),
         F.col("frauds").cast("bigint"),
         ratio_or_null("frauds", "rows").alias("fraud_rate"),
-        (F.col("rows") > threshold).alias("split_scan"),
     )
 
 
@@ -512,7 +506,7 @@ HOT_PAYEE_REPORT_SQL = """
 WITH t AS (SELECT DISTINCT * FROM transfers WHERE type IN ('TRANSFER', 'CASH_OUT')),
 per AS (SELECT nameDest, count(*) AS rows, count(*) FILTER (WHERE isFraud = 1) AS frauds FROM t GROUP BY nameDest),
 tot AS (SELECT count(*) AS n FROM t)
-SELECT nameDest AS name_dest, rows, rows / n AS share, frauds, frauds / rows AS fraud_rate, rows > 1000000 AS split_scan
+SELECT nameDest AS name_dest, rows, rows / n AS share, frauds, frauds / rows AS fraud_rate
 FROM per, tot
 WHERE rows >= 0.01 * n
 """

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventrisk.functions import epoch_micros, is_blank
+from eventrisk.functions import epoch_micros, is_blank, trimmed
 from eventrisk.session import run_dir
 from eventrisk.sources.tables import SCHEMAS, table_path
 from eventrisk.streaming.runner import drain, file_stream, write_control_rows
@@ -67,9 +67,9 @@ def _rules_handler(k: int, within_us: int, below: float):
 
 def rules_stream(source: DataFrame, delay: str = "1 hour", k: int = 3, within_seconds: int = 3600, below: float = 10.0) -> DataFrame:
     """Burst and step-up alerts of a card-event stream (blank keys dropped, repeated events once)."""
-    s = source.where(~is_blank("clienteID")).withColumn("clienteID", F.trim("clienteID"))
+    s = source.where(~is_blank("clienteID")).withColumn("clienteID", trimmed("clienteID"))
     s = s.withColumn("us", epoch_micros("timestamp")).withColumn("event_time", F.timestamp_micros("us"))
-    s = s.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["event_id"])
+    s = s.withWatermark("event_time", f"{delay} 1 second").dropDuplicatesWithinWatermark(["event_id"])
     return s.select("clienteID", "event_id", "us", "valor", "event_time").groupBy("clienteID").applyInPandasWithState(
         _rules_handler(k, within_seconds * 1_000_000, below), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )

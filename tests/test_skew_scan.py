@@ -1,36 +1,44 @@
-"""The split scan for hot entities gives exactly the plain window results."""
+"""Blocked history scans give exactly the results of one window over each payee."""
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
-from eventrisk.operators.history import context_features, velocity_features
+from eventrisk.operators.history import context_features, velocity_columns, velocity_features
+from eventrisk.operators.sequences import context_windows
 from eventrisk.operators.spec import TRANSFER_SPEC
 from eventrisk.plans.transfers import _context_fields, modelled_transfers
 
-COLS = ["tx_id", "gap", "prior_count", "prior_sum", "prior_max", "recent_sum", "recent_count", "signal"]
+COLS = ["tx_id", "gap", "prior_count", "prior_max", "recent_count", "signal", "prior_sum", "recent_sum"]
 
 
-def _rows(df, cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+@pytest.fixture(scope="module")
+def transfers(spark, data_root):
+    """All columns of the larger table, in which one payee receives a tenth of the rows."""
+    return modelled_transfers(spark, os.path.join(data_root, "sf0.1")).withColumn("extra", F.lit("x"))
 
 
-def test_velocity_hot_path_equals_plain_path(spark, sf001):
-    t = modelled_transfers(spark, sf001)
-    plain = velocity_features(t, TRANSFER_SPEC, hot_rows=10**9)
-    split = velocity_features(t, TRANSFER_SPEC, hot_rows=150, rows_per_block=97)
-    assert split.where(F.col("nameDest") == "C0000000777").count() > 500
-    a, b = _rows(plain, COLS), _rows(split, COLS)
-    assert len(a) == len(b)
-    for x, y in zip(a, b):
-        assert x[:3] == y[:3] and x[4] == y[4] and x[6:] == y[6:], (x, y)
-        assert abs(x[3] - y[3]) <= 1e-6 * max(1.0, abs(x[3])) and abs(x[5] - y[5]) <= 1e-6 * max(1.0, abs(x[5]))
+@pytest.mark.parametrize("width", [24, 5])
+def test_velocity_equals_one_window_per_payee(transfers, width):
+    plain = transfers.withColumns(velocity_columns(TRANSFER_SPEC)).select(*COLS)
+    cut = velocity_features(transfers, TRANSFER_SPEC, width=width).select(*COLS)
+    both = plain.join(cut.toDF(*[f"{c}_cut" for c in COLS]), F.col("tx_id") == F.col("tx_id_cut"), "full")
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_cut")) for c in COLS[:6]]
+    same += [F.abs(F.col(c) - F.col(f"{c}_cut")) <= 1e-9 * F.greatest(F.abs(c), F.lit(1.0)) for c in COLS[6:]]
+    wrong = F.lit(False)
+    for s in same:
+        wrong = wrong | ~F.coalesce(s, F.lit(False))
+    assert both.where(wrong).count() == 0
+    assert plain.count() == both.count()
 
 
-def test_context_hot_path_equals_plain_path(spark, sf001):
-    t = velocity_features(modelled_transfers(spark, sf001), TRANSFER_SPEC, hot_rows=10**9)
-    plain = context_features(t, TRANSFER_SPEC, _context_fields(), 13, hot_rows=10**9)
-    split = context_features(t, TRANSFER_SPEC, _context_fields(), 13, hot_rows=150, rows_per_block=61)
-    a = sorted((r.tx_id, r.length, tuple(tuple(e) for e in r.context)) for r in plain.select("tx_id", "length", "context").collect())
-    b = sorted((r.tx_id, r.length, tuple(tuple(e) for e in r.context)) for r in split.select("tx_id", "length", "context").collect())
-    assert a == b
+def test_context_equals_one_window_per_payee(transfers):
+    base = velocity_features(transfers, TRANSFER_SPEC)
+    plain = context_windows(base, TRANSFER_SPEC, _context_fields(), 13).select("tx_id", F.col("context").alias("a"))
+    cut = context_features(base, TRANSFER_SPEC, _context_fields(), 13).select("tx_id", F.col("context").alias("b"))
+    both = plain.join(cut, "tx_id", "full")
+    assert both.count() > 30_000
+    assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
