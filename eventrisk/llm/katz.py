@@ -160,7 +160,8 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2) -> DataFrame:
 
     def score(part: pa.Table, known: dict) -> pa.Table:
         if not part.num_rows:
-            return pa.schema([(f.split()[0], pa.int64()) for f in _SCORES.split(", ")]).empty_table()
+            kinds = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
+            return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, _SCORES.split(", "))]).empty_table()
         own = Ngrams(part, folds, fold)
         own.read(known)
         weights = np.frombuffer(known[_WEIGHTS], np.float64)
