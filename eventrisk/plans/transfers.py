@@ -4,7 +4,7 @@ Kept rows are the distinct transfers (rows equal in tx_id are copies).  The
 modelled rows are the TRANSFER and CASH_OUT types, ordered per payee
 (nameDest) by step then tx_id.  Payee histories are heavily skewed (one
 account receives about a tenth of all rows), so the ordered features use the
-split scan of ``velocity_features`` and ``context_features``.
+blocked scan of ``velocity_features`` and ``context_features``.
 """
 
 from __future__ import annotations
