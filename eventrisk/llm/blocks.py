@@ -62,6 +62,17 @@ def unpack_keys(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
+def pack_values(values: np.ndarray) -> bytes:
+    """Values as byte planes after their width: small numbers leave planes of zeros that compress to nothing."""
+    width = values.dtype.itemsize
+    return bytes([width]) + np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, width).T).tobytes()
+
+
+def unpack_values(data: bytes) -> bytes:
+    """The bytes of the packed values in their usual order."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1).T).tobytes()
+
+
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct keys, the order that sorts ``keys``, and where each distinct key starts in that order."""
     order = np.argsort(keys, kind="stable")
@@ -79,14 +90,14 @@ def _packed(block: int, buckets: int, keys: np.ndarray, values: np.ndarray) -> p
         "block": pa.array([block] * len(spans), pa.int32()),
         "bucket": pa.array([b for b, _, _ in spans], pa.int32()),
         "keys": pa.array([pack_keys(keys[i:j]) for _, i, j in spans], pa.binary()),
-        "vals": pa.array([values[i:j].tobytes() for _, i, j in spans], pa.binary()),
+        "vals": pa.array([pack_values(values[i:j]) for _, i, j in spans], pa.binary()),
     })
 
 
 def _by_kind(answers: pa.Table) -> dict[int, bytes]:
     """The answers to one block, each kind joined in key order."""
     rows = sorted(zip(*(answers[c].to_pylist() for c in ("kind", "bucket", "data"))))
-    return {kind: b"".join(r[2] for r in rows if r[0] == kind) for kind in {r[0] for r in rows}}
+    return {kind: b"".join(unpack_values(r[2]) for r in rows if r[0] == kind) for kind in {r[0] for r in rows}}
 
 
 def ask(blocks: DataFrame, questions: Callable, answers: DataFrame | None = None) -> DataFrame:
@@ -113,7 +124,7 @@ def answer(asked: DataFrame, decide: Callable, kind: int, dtype: type) -> DataFr
     def reply(part: pa.Table) -> pa.Table:
         part = part.sort_by("block")
         keys = [unpack_keys(x) for x in part["keys"].to_pylist()]
-        values = np.concatenate([np.frombuffer(x, dtype) for x in part["vals"].to_pylist()])
+        values = np.concatenate([np.frombuffer(unpack_values(x), dtype) for x in part["vals"].to_pylist()])
         distinct, group = np.unique(np.concatenate(keys), return_inverse=True)
         found = decide(group, values, len(distinct))
         cuts = np.cumsum([0, *map(len, keys)])
@@ -121,7 +132,7 @@ def answer(asked: DataFrame, decide: Callable, kind: int, dtype: type) -> DataFr
             "block": part["block"],
             "kind": pa.array(np.full(len(keys), kind, np.int32)),
             "bucket": part["bucket"],
-            "data": pa.array([found[i:j].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary()),
+            "data": pa.array([pack_values(found[i:j]) for i, j in zip(cuts, cuts[1:])], pa.binary()),
         })
 
     return asked.groupBy("bucket").applyInArrow(reply, _ANSWERS)

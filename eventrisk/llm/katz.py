@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrisk.llm.blocks import answer, ask, block_count, distinct_keys, finish, in_blocks, unpack_keys
+from eventrisk.llm.blocks import answer, ask, block_count, distinct_keys, finish, in_blocks, unpack_keys, unpack_values
 from eventrisk.llm.words import hashes_of, window_hashes, words_of
 from eventrisk.sources.tables import read_table
 
@@ -112,7 +112,7 @@ def _total(group: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 def _figures(part: pa.Table) -> pa.Table:
     """Tokens, distinct tokens and how many tokens and pairs were seen 1, 2, ... times in one key range."""
-    values = np.concatenate([np.frombuffer(x, np.int64) for x in part["vals"].to_pylist()])
+    values = np.concatenate([np.frombuffer(unpack_values(x), np.int64) for x in part["vals"].to_pylist()])
     keys, order, starts = distinct_keys(np.concatenate([unpack_keys(x) for x in part["keys"].to_pylist()]))
     counts, kinds = np.add.reduceat(values[order] >> 2, starts), values[order][starts] & 3
     words, pairs = counts[(kinds == _TOKEN) & (counts > 0)], counts[kinds == _PAIR]
@@ -189,7 +189,7 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"),
         F.lit(_STATS).alias("kind"),
         F.lit(0).alias("bucket"),
-        F.to_json(F.array(*figures.columns)).cast("binary").alias("data"),
+        F.concat(F.lit("\x01"), F.to_json(F.array(*figures.columns))).cast("binary").alias("data"),  # packed values of one byte
     )
     counts = answer(asked, _total, _COUNTS, np.int64).unionAll(stats)
     weights = answer(ask(blocks, send_sums, counts), _weights, _WEIGHTS, _SUMS)
