@@ -20,7 +20,7 @@ from eventrisk.operators.clean import binarize, coerce_numeric, dedupe_rows
 from eventrisk.operators.encode import index_fitted, sorted_vocabulary, zscore
 from eventrisk.operators.sequences import first_value, flatten_sequence
 from eventrisk.operators.spec import EventSpec
-from eventrisk.operators.split import split_keys
+from eventrisk.operators.split import hash_folds, split_keys
 from eventrisk.session import run_dir
 from eventrisk.sources.sinks import materialize, write_partitioned, write_report
 from eventrisk.sources.tables import read_table
@@ -116,6 +116,58 @@ def _classifier_metrics(scored: DataFrame, label: str) -> DataFrame:
     return conf.join(areas, "model").select("model", "accuracy", "precision", "recall", "f1", "roc_auc")
 
 
+def _fold_scores(train: DataFrame, rows: DataFrame, trees: int, seed: int) -> DataFrame:
+    """Adds ``score`` to ``rows``; everything fitted comes from ``train``."""
+    n = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("churn") == 1).alias("p"), F.percentile("total_charges", 0.5).alias("m")).first()
+    if n["p"] in (0, n["n"]):  # nothing to tell apart: the smoothed share of churners
+        return rows.withColumn("score", F.lit((n["p"] + 1.0) / (n["n"] + 2.0)))
+    inputs = {f"n_{c}": F.col(c).cast("double") for c in SNAPSHOT_NUMBERS if c != "total_charges_filled"}
+    inputs["n_total_charges"] = F.coalesce(F.col("total_charges"), F.lit(n["m"]).cast("double"), F.lit(0.0))
+    for c in SNAPSHOT_CATEGORIES:
+        vocab = sorted_vocabulary(train, c)
+        inputs[f"i_{c}"] = index_fitted(c, vocab, start=0, unknown=len(vocab)).cast("double")
+    forest = models.random_forest("label_d", trees=trees, depth=5, seed=seed)
+    model = models.fit_pipeline(train.withColumns(inputs).withColumn("label_d", F.col("churn").cast("double")), list(inputs), forest)
+    return models.score(model, rows.withColumns(inputs))
+
+
+def ranked_by_score(df: DataFrame, score: str, key: str, name: str, buckets: int = 4096) -> DataFrame:
+    """Adds the place of each row by falling ``score`` in [0, 1], ties by ``key``.
+
+    Rows are ranked inside score ranges, to which the sizes of the higher ranges are added, so no task sorts
+    the whole table.
+    """
+    cut = df.withColumn("_b", F.floor((1 - F.col(score)) * buckets))
+    higher = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = cut.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.select("_b", F.coalesce(F.sum("_n").over(higher), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_b").orderBy(F.desc(score), key))
+    return cut.join(F.broadcast(before), "_b").withColumn(name, F.col("_before") + place).drop("_b", "_before")
+
+
+def churn_contact_list(spark: SparkSession, data_dir: str, folds: int = 5, trees: int = 30, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Subscribers ranked for retention contact by a churn score from a model that never saw their own row.
+
+    Each of ``folds`` groups is scored by a forest fitted, with its median and vocabularies, to the other groups.
+    Rows are laid out in a fixed order first, so that the forests' samples, and with them the scores, repeat.
+    Writes the subscribers to contact in rank order.
+    """
+    out_dir = out_dir or run_dir(spark, "churn_contact_list")
+    s = read_table(spark, data_dir, "churn_snapshot")
+    s = s.withColumn("total_charges", coerce_numeric("TotalCharges")).withColumn("churn", binarize("Churn", "Yes"))
+    s = hash_folds(s, ["customerID"], folds, seed).repartition(8, "customerID").sortWithinPartitions("customerID")
+    s = materialize(spark, s, os.path.join(out_dir, "folds"))
+    known, scored = s.where(F.col("churn").isNotNull()), None
+    for fold in range(folds):
+        mine = F.col("fold") == fold
+        part = _fold_scores(known.where(~mine), s.where(mine), trees, seed).select("customerID", "churn", "score")
+        scored = part if scored is None else scored.unionAll(part)
+    scored = materialize(spark, scored, os.path.join(out_dir, "scores"))
+    contact = ranked_by_score(scored.where("churn is null or churn = 0"), "score", "customerID", "contact_rank")
+    contact.orderBy("contact_rank").write.parquet(os.path.join(out_dir, "contact_list"))
+    return contact.unionAll(scored.where("churn = 1").withColumn("contact_rank", F.lit(None).cast("bigint")))
+
+
 def churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_rows(read_table(spark, data_dir, "churn_events"))
 

@@ -59,6 +59,56 @@ FROM d, f GROUP BY a, b1, b2
 """
 
 
+def regression_metrics_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error and R squared of the price line on the rows it was fitted to, and on rows held out from the fit.
+
+    The held-out rows are those of every fifth order.  Two passes: one for the moments of both fits, one
+    for both errors.  Where several lines fit equally well, the one of smallest coefficients is taken.
+    """
+    names = ["l_quantity", "l_discount", "l_extendedprice"]
+    li = read_table(spark, data_dir, "lineitem").select("l_orderkey", *names).dropna(subset=names)
+    fifth = F.col("l_orderkey") % 5 == 0
+    runs = {"in_sample": (F.lit(True), F.lit(True)), "held_out": (~fifth, fifth)}
+    aggs = []
+    for run, (fit, _) in runs.items():
+        x = [F.when(fit, F.col(c)) for c in names]
+        aggs += [F.count_if(fit).alias(f"{run}_n"), *[F.avg(c).alias(f"{run}_m{i}") for i, c in enumerate(x)]]
+        aggs += [F.covar_pop(x[i], x[j]).alias(f"{run}_c{i}{j}") for i in range(2) for j in range(i, 3)]
+    m = li.agg(*aggs).first()
+    price, aggs = F.col("l_extendedprice"), []
+    for run, (_, measured) in runs.items():
+        error = F.lit(None).cast("double")
+        if m[f"{run}_n"]:
+            c = {k: m[f"{run}_c{k}"] for k in ("00", "01", "02", "11", "12")}
+            slopes = np.linalg.pinv([[c["00"], c["01"]], [c["01"], c["11"]]], hermitian=True) @ [c["02"], c["12"]]
+            line = sum((float(b) * (F.col(x) - m[f"{run}_m{i}"]) for i, (b, x) in enumerate(zip(slopes, names))), F.lit(m[f"{run}_m2"]))
+            error = F.pow(price - line, F.lit(2))
+        aggs += [F.count_if(measured).alias(f"{run}_n"), F.avg(F.when(measured, error)).alias(f"{run}_mse"),
+                 F.var_pop(F.when(measured, price)).alias(f"{run}_var")]
+    s = li.agg(*aggs).first()
+    rows = []
+    for run in runs:
+        mse, var = s[f"{run}_mse"], s[f"{run}_var"]
+        rows.append((run, m[f"{run}_n"], s[f"{run}_n"], mse, 1 - mse / var if var and mse is not None else None))
+    return spark.createDataFrame(rows, "run string, fit_rows bigint, scored_rows bigint, mse double, r2 double")
+
+
+REGRESSION_METRICS_BY_RUN_SQL = """
+WITH d AS (
+    SELECT l_orderkey % 5 = 0 AS fifth, l_extendedprice AS y, l_quantity AS x1, l_discount AS x2 FROM lineitem
+    WHERE l_extendedprice IS NOT NULL AND l_quantity IS NOT NULL AND l_discount IS NOT NULL
+), f AS (SELECT 'in_sample' AS run, * FROM d UNION ALL SELECT 'held_out', * FROM d WHERE NOT fifth),
+s AS (SELECT 'in_sample' AS run, * FROM d UNION ALL SELECT 'held_out', * FROM d WHERE fifth),
+m AS (
+    SELECT run, count(*) AS fit_rows, avg(y) AS my, avg(x1) AS m1, avg(x2) AS m2, var_pop(x1) AS v1, var_pop(x2) AS v2,
+           covar_pop(x1, x2) AS c12, covar_pop(x1, y) AS c1y, covar_pop(x2, y) AS c2y FROM f GROUP BY run
+), c AS (
+    SELECT *, (c1y * v2 - c2y * c12) / (v1 * v2 - c12 * c12) AS b1, (c2y * v1 - c1y * c12) / (v1 * v2 - c12 * c12) AS b2 FROM m
+), e AS (SELECT run, fit_rows, y, (y - my - b1 * (x1 - m1) - b2 * (x2 - m2)) ^ 2 AS e FROM s JOIN c USING (run))
+SELECT run, fit_rows, count(*) AS scored_rows, avg(e) AS mse, 1 - avg(e) / var_pop(y) AS r2 FROM e GROUP BY run, fit_rows
+"""
+
+
 def _descent_moments(spark: SparkSession, data_dir: str) -> dict:
     li = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_extendedprice", "l_quantity").dropna(subset=["l_extendedprice", "l_quantity"])
     split = F.when(F.col("l_orderkey") % 5 == 0, F.lit("val")).otherwise(F.lit("train"))

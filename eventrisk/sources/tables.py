@@ -50,6 +50,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "anon_card_tx": _schema(("Time", _D), *[(v, _D) for v in ANON_FEATURES], ("Amount", _D), ("Class", _I)),
     "train_history": _schema(("run_id", _S), ("epoch", _I), ("train_loss", _D), ("val_ap", _D)),
+    "payee_registry": _schema(("record_id", _L), ("account", _S), ("first_step", _I)),
     "vocab": _schema(("field", _S), ("token", _S), ("code", _I)),
     "embeddings": _schema(("vec_id", _L), ("embedding", T.ArrayType(T.FloatType())), ("label", _I)),
 }

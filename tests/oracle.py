@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -11,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "transfers", "card_events", "score_log", "bank_events", "churn_events", "churn_snapshot", "anon_card_tx",
-    "train_history", "vocab", "embeddings", "lineitem",
+    "train_history", "vocab", "embeddings", "lineitem", "payee_registry",
 ]
 
 
@@ -46,6 +47,8 @@ def _norm(v):
         return tuple((k, _norm(x)) for k, x in v.items())
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return dt.datetime(v.year, v.month, v.day)  # pandas holds dates as midnight timestamps
     return v
 
 
