@@ -10,7 +10,6 @@ the last two released events, and the rows not yet released.
 from __future__ import annotations
 
 import json
-import os
 
 import numpy as np
 import pandas as pd
@@ -21,7 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from eventrisk.functions import epoch_micros, is_blank, trimmed
 from eventrisk.session import run_dir
 from eventrisk.sources.tables import SCHEMAS, table_path
-from eventrisk.streaming.runner import drain, file_stream, write_control_rows
+from eventrisk.streaming.runner import run_stream
 
 SENTINEL_KEY = "\u0000end-of-input"
 OUTPUT_SCHEMA = "event_id long, clienteID string, timestamp timestamp_ntz, recent long, burst boolean, challenge boolean"
@@ -82,29 +81,12 @@ def _sentinels(spark: SparkSession, times: list[str]) -> DataFrame:
     return rows
 
 
-def replay_rules(spark: SparkSession, source_path: str, out_dir: str) -> dict:
-    control = os.path.join(out_dir, "control")
-    _sentinels(spark, []).write.mode("overwrite").parquet(control)
-    schema = SCHEMAS["card_events"]
-    src = file_stream(spark, source_path, schema)
-    ctl = spark.readStream.schema(schema).parquet(control)
-    alerts = rules_stream(src.unionByName(ctl)).where(F.col("clienteID") != SENTINEL_KEY)
-    totals = {"input_rows": 0, "dropped_by_watermark": 0}
-    for control_times in ([], ["2200-01-01 00:00:00"], ["2200-01-02 00:00:00"]):
-        if control_times:
-            write_control_rows(_sentinels(spark, control_times), control)
-        q = (alerts.writeStream.format("parquet").option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
-             .option("path", os.path.join(out_dir, "alerts")).outputMode("append").trigger(availableNow=True).start())
-        t = drain(q)
-        totals = {key: totals[key] + t[key] for key in totals}
-    totals["input_rows"] -= 2
-    spark.createDataFrame([(totals["input_rows"], totals["dropped_by_watermark"])], "input_rows long, dropped_late long").coalesce(1).write.json(
-        os.path.join(out_dir, "report"))
-    return totals
-
-
 def stream_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Burst and step-up alerts on card events as they arrive, late events dropped and counted."""
     out_dir = out_dir or run_dir(spark, "stream_rules")
-    replay_rules(spark, table_path(data_dir, "card_events"), out_dir)
-    return spark.read.parquet(os.path.join(out_dir, "alerts"))
+
+    def alerts(source: DataFrame) -> DataFrame:
+        return rules_stream(source).where(F.col("clienteID") != SENTINEL_KEY)
+
+    ends = [_sentinels(spark, [t]) for t in ("2200-01-01 00:00:00", "2200-01-02 00:00:00")]
+    return run_stream(spark, table_path(data_dir, "card_events"), SCHEMAS["card_events"], alerts, ends, out_dir, "alerts")

@@ -1,41 +1,93 @@
-"""Running a stream over finite input: two ``availableNow`` runs from one checkpoint.
+"""Running a stream over the files present, so that a later run takes up new files.
 
-The first run consumes the source; the second adds sentinel rows (far in the
-future, under a reserved key) through a control folder, which moves the
-watermark past every buffered row so that all on-time rows are released.
-The second run restarts from the first run's checkpoint, so every replay also
-exercises recovery.
+The live query runs from its checkpoint until its source is used up, and appends what
+the watermark releases.  Rows that still wait for the watermark are released from a copy
+of that checkpoint, to which rows far in the future are fed: the live state stays as it
+was, and the next run neither loses nor repeats a row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import os
+import time
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from eventrisk.sources.artifacts import mark_complete
+
 
 def drain(query: StreamingQuery) -> dict:
-    """Waits for an ``availableNow`` run to finish and sums its progress counters."""
-    query.awaitTermination()
+    """Waits for an ``availableNow`` run to finish and sums its progress counters.
+
+    Spark keeps only the latest progress reports, so they are gathered while the query runs.
+    """
+    seen, done = {}, False
+    while not done:
+        done = query.awaitTermination(1)
+        seen |= {(p["batchId"], p["timestamp"]): p for p in query.recentProgress}
     totals = {"input_rows": 0, "dropped_by_watermark": 0}
-    for p in query.recentProgress:
+    for p in seen.values():
         totals["input_rows"] += int(p.get("numInputRows", 0) or 0)
         for op in p.get("stateOperators", []) or []:
             totals["dropped_by_watermark"] += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-    if query.exception() is not None:
-        raise RuntimeError(str(query.exception()))
     return totals
 
 
-def write_control_rows(rows: DataFrame, control_dir: str) -> None:
-    """Appends one file of control rows (sentinels) to the control source folder."""
-    rows.coalesce(1).write.mode("append").parquet(control_dir)
+def _storage(spark: SparkSession, path: str):
+    """The Hadoop path and the file system that holds it."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def file_stream(spark, path: str, schema, max_files: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
     """A Parquet file stream over a folder, or over one file of a folder (by name filter)."""
-    import os
-
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    p, fs = _storage(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
     return reader.parquet(path)
+
+
+def run_stream(
+    spark: SparkSession,
+    source_path: str,
+    schema: T.StructType,
+    build: Callable[[DataFrame], DataFrame],
+    ends: list[DataFrame],
+    out_dir: str,
+    table: str,
+) -> DataFrame:
+    """Runs the query that ``build`` makes of the source over all files not yet read, and returns all its results.
+
+    ``ends`` are single rows in the far future, each later than the one before.  Results that the watermark has
+    released are in ``<out_dir>/<table>``; the others, which later input may still change, in the newest
+    ``waiting-`` folder.  Every run adds its counts to ``report``.
+    """
+    def results(control: str) -> DataFrame:
+        return build(file_stream(spark, source_path, schema).unionByName(spark.readStream.schema(schema).parquet(control)))
+
+    control, checkpoint, target = (os.path.join(out_dir, d) for d in ("control", "checkpoint", table))
+    ends[0].limit(0).write.mode("ignore").parquet(control)
+    live = results(control)
+    totals = drain(live.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
+                   .outputMode("append").trigger(availableNow=True).start())
+    spark.createDataFrame([(totals["input_rows"], totals["dropped_by_watermark"])], "input_rows long, dropped_late long").coalesce(
+        1).write.mode("append").json(os.path.join(out_dir, "report"))
+
+    waiting = os.path.join(out_dir, f"waiting-{time.time_ns():020d}")
+    (old, fs), (new, _) = _storage(spark, checkpoint), _storage(spark, os.path.join(waiting, "checkpoint"))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(fs, old, fs, new, False, spark.sparkContext._jsc.hadoopConfiguration())
+    control, rows = os.path.join(waiting, "control"), os.path.join(waiting, "rows")
+
+    def keep(batch: DataFrame, _: int) -> None:
+        batch.write.mode("append").parquet(rows)
+
+    for end in ends:
+        end.coalesce(1).write.mode("append").parquet(control)
+        drain(results(control).writeStream.foreachBatch(keep).option("checkpointLocation", str(new)).outputMode("append")
+              .trigger(availableNow=True).start())
+    mark_complete(spark, waiting)
+    return spark.read.schema(live.schema).parquet(target).unionByName(spark.read.schema(live.schema).parquet(rows))

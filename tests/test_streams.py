@@ -18,6 +18,7 @@ import pytest
 from eventrisk.streaming import dedupe as stream_dedupe
 from eventrisk.streaming import rules as stream_rules
 from eventrisk.streaming import velocity as stream_velocity
+from eventrisk.sources.tables import SCHEMAS
 from tests.tables import write_rows
 
 
@@ -157,6 +158,32 @@ def test_stream_dedupe_keeps_each_distinct_row_once(spark, tmp_path):
     out_dir = str(tmp_path / "run")
     got = [tuple(r) for r in stream_dedupe.anon_card_stream_dedupe(spark, root, out_dir).collect()]
     assert sorted(got) == sorted(set(first + second))
-    report = json.loads(open(next(p for p in (tmp_path / "run" / "report").glob("*.json"))).read())
+    report = json.loads(open(next(p for p in (tmp_path / "run" / "report").glob("*/*.json"))).read())
     assert report["dropped_repeats"] == len(first + second) - len(set(first + second))
     assert os.path.isdir(os.path.join(out_dir, "checkpoint"))
+
+
+def test_a_later_run_adds_exactly_the_rows_of_new_files(spark, tmp_path):
+    first = [_transfer(i, 10 * i, "C0000000001", 100.0 * i) for i in range(1, 6)]
+    second = [_transfer(10, 45, "C0000000001", 7.0), _transfer(11, 60, "C0000000001", 8.0), first[4]]
+    root, out_dir = str(tmp_path / "tables"), str(tmp_path / "run")
+    path = write_rows(spark, root, "transfers", first)
+    assert sorted(r["tx_id"] for r in stream_velocity.stream_velocity(spark, root, out_dir).collect()) == [1, 2, 3, 4, 5]
+    spark.createDataFrame(second, SCHEMAS["transfers"]).coalesce(1).write.mode("append").parquet(path)
+    rows = stream_velocity.stream_velocity(spark, root, out_dir).collect()
+    expected = _velocity_by_hand(first + second[:2])
+    assert sorted(r["tx_id"] for r in rows) == sorted(expected)
+    for r in rows:
+        assert all(r[c] == pytest.approx(v) for c, v in expected[r["tx_id"]].items()), r
+
+
+def test_dedupe_remembers_rows_of_earlier_runs(spark, tmp_path):
+    row = [(float(i), *[0.5] * 28, 1.0, 0) for i in range(3)]
+    root, out_dir = str(tmp_path / "tables"), str(tmp_path / "run")
+    path = write_rows(spark, root, "anon_card_tx", row[:2])
+    stream_dedupe.anon_card_stream_dedupe(spark, root, out_dir)
+    spark.createDataFrame(row[1:], SCHEMAS["anon_card_tx"]).coalesce(1).write.mode("append").parquet(path)
+    got = stream_dedupe.anon_card_stream_dedupe(spark, root, out_dir)
+    assert sorted(r["Time"] for r in got.collect()) == [0.0, 1.0, 2.0]
+    newest = sorted((tmp_path / "run" / "report").iterdir())[-1]
+    assert spark.read.json(str(newest)).first()["dropped_repeats"] == 1
