@@ -70,3 +70,17 @@ def test_replies_are_linked_by_their_quotes(spark):
     assert {i: r.reply_to for i, r in got.items() if r.reply_to} == {3: 1, 4: 2, 5: 4, 6: 5}
     assert {i: r.conversation_id for i, r in got.items()} == {1: 1, 3: 1, 2: 2, 4: 2, 5: 2, 6: 2, 7: 7, 8: 8, None: None}
     assert got[3].text == "I do." and got[5].depth == 2
+
+
+def test_replies_are_linked_by_parts_of_messages(spark):
+    # Made-up mails that quote a sentence, a paragraph without its greeting, a rewrapped text and two messages.
+    rows = [
+        (1, "Hi all,\n\nthe printer is broken. Who can mend it?\n\nBest,\nA"), (2, "Hi all,\n\nlunch is at noon\nin the small hall.\n\nBest,\nB"),
+        (3, "Me.\n> Who can mend it?"), (4, "Late for me.\n> lunch is at\n> noon in the small hall."), (5, "Who?\n> Hi all,\n>\n> words never seen"),
+        (6, "Hello.\nI do.\n> the printer is broken."), (7, "Hello!\nI do.\n> lunch is at noon\n> in the small hall."),
+        (8, "Good.\n> I do.\n> > lunch is at noon\n> > in the small hall."), (9, "The cellar is wet."), (10, "The roof leaks."),
+        (11, "Both?\n> The cellar is wet.\nAnd\n> The roof leaks."),
+    ]
+    got = {r.message_id: r for r in link_quotes(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert {i: r.reply_to for i, r in got.items() if r.reply_to} == {3: 1, 4: 2, 6: 1, 7: 2, 8: 7, 11: 9}
+    assert {i: r.conversation_id for i, r in got.items()} == {1: 1, 3: 1, 6: 1, 2: 2, 4: 2, 7: 2, 8: 2, 5: 5, 9: 9, 10: 9, 11: 9}
