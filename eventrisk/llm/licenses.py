@@ -1,7 +1,7 @@
 """License statements inside texts.
 
 Texts and license templates are seen as shingles of five lower-cased words without
-outer punctuation.  A text is covered by overlapping windows, twice as long as a
+outer punctuation; comment marks and other words without letters or digits are left out.  A text is covered by overlapping windows, twice as long as a
 template and half a window apart, so that each full occurrence lies inside one.
 The windows' MinHash values retrieve templates: with 20 bands of one value, a
 window that holds four fifths of a template misses it about once in 30,000
@@ -11,14 +11,16 @@ the template's shingles found there is high enough.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrisk.llm.words import hashes_of, window_hashes, words_of
+from eventrisk.llm.words import WordHashes, window_hashes, words_of
 from eventrisk.sources.tables import read_table
 
 # Customary notices of common licenses: one-line statements and the first sentences of the standard texts.
@@ -48,9 +50,42 @@ _FACTORS = np.random.default_rng(11).integers(1 << 62, 1 << 63, BANDS, np.uint64
 _FOUND = "doc_id long, license string, start_word long, containment double"
 
 
+_LETTER = re.compile(r"[^\W_]")
+
+
+def _bare_word(word: str) -> str:
+    """``word`` without outer punctuation and a closing ``.0``; empty if it has no letter or digit."""
+    first = _LETTER.search(word)
+    return word[first.start() : len(word) - _LETTER.search(word[::-1]).start()].removesuffix(".0") if first else ""
+
+
+class _BareWords(WordHashes):
+    """Hash of each word's bare form; 0 if that is empty."""
+
+    def __missing__(self, word: bytes) -> int:
+        bare = _bare_word(word.decode("utf-8", "surrogatepass")).encode("utf-8", "surrogatepass")
+        if len(self) >= self.limit:
+            self.clear()
+        value = xxhash.xxh3_64_intdigest(bare) if bare else 0
+        if len(word) <= 64:
+            self[word] = value
+        return value
+
+
+_bare = _BareWords()
+
+
+def _words(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words with letters or digits, in order, and their places among all words."""
+    words = words_of(text, lower=True)
+    hashes = np.fromiter(map(_bare.__getitem__, words), np.uint64, len(words))
+    places = np.flatnonzero(hashes)
+    return hashes[places], places
+
+
 def _shingles(text: str | None) -> np.ndarray:
     """Hashes of a text's shingles, in order."""
-    return window_hashes(hashes_of([w.strip(b".,;:!?()[]\"'*") for w in words_of(text, lower=True)]), SHINGLE)
+    return window_hashes(_words(text)[0], SHINGLE)
 
 
 class Templates:
@@ -94,7 +129,8 @@ def _scan(templates: dict[str, list[str]], share: float):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Templates(templates)
         for batch in batches:
-            per_doc = [_shingles(t) for t in batch["text"].to_pylist()]
+            words = [_words(t) for t in batch["text"].to_pylist()]
+            per_doc = [window_hashes(w, SHINGLE) for w, _ in words]
             ends = np.cumsum([len(s) for s in per_doc])
             best: dict[tuple[int, str], tuple[float, int]] = {}
             joined = np.concatenate(per_doc) if per_doc else np.empty(0, np.uint64)
@@ -107,7 +143,7 @@ def _scan(templates: dict[str, list[str]], share: float):
                     held = np.isin(part, wanted)
                     found = len(np.unique(part[held])) / len(wanted)
                     if found >= share:
-                        at = int(max(low, start) - start + np.argmax(held))
+                        at = int(words[doc][1][max(low, start) - start + np.argmax(held)])
                         best[doc, name] = max(best.get((doc, name), (0.0, 0)), (found, -at))
             rows = [(batch["doc_id"][doc].as_py(), name, -at, found) for (doc, name), (found, at) in sorted(best.items())]
             columns = zip(*rows) if rows else [[]] * 4

@@ -158,6 +158,19 @@ def test_licenses_are_found_in_long_texts(spark):
     assert {i for i, _ in found} <= {0, 1, 5, 6}
 
 
+MIT_NOTICE = [
+    "Permission is hereby granted, free of charge, to any person obtaining a copy", "of this software and associated documentation files (the \"Software\"), to deal",
+    "in the Software without restriction",
+]
+
+
+@pytest.mark.parametrize("mark", ["#", "//", " *", "--"])
+def test_licenses_are_found_in_comments(spark, mark):
+    text = "\n".join(["x = 1", mark, *(f"{mark} {line}" for line in MIT_NOTICE)])
+    (got,) = find_licenses(spark.createDataFrame([(1, text)], EMPTY)).collect()
+    assert (got.license, got.start_word, got.containment) == ("MIT", 5, 1.0)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], EMPTY)
     folder = os.environ["TOKENIZER_DIR"]
