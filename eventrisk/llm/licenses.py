@@ -1,17 +1,15 @@
 """License statements inside texts.
 
 Texts and license templates are seen as shingles of five lower-cased words without
-outer punctuation; comment marks and other words without letters or digits are left out.  A text is covered by overlapping windows, twice as long as a
-template and half a window apart, so that each full occurrence lies inside one.
-The windows' MinHash values retrieve templates: with 20 bands of one value, a
-window that holds four fifths of a template misses it about once in 30,000
-times, and far less often when it holds all.  Matches count only if the share of
-the template's shingles found there is high enough.
+outer punctuation; comment marks and other words without letters or digits are left out.  Every shingle of a text is
+looked up among those of all templates, so no notice is missed by chance.  Matches count
+only if a stretch of twice the template's length holds a high enough share of its shingles.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,8 +43,7 @@ TEMPLATES = {
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0 International.", "This work is licensed under CC BY 4.0."],
 }
-SHINGLE, BANDS = 5, 20
-_FACTORS = np.random.default_rng(11).integers(1 << 62, 1 << 63, BANDS, np.uint64) * np.uint64(2) + np.uint64(1)
+SHINGLE = 5
 _FOUND = "doc_id long, license string, start_word long, containment double"
 
 
@@ -89,63 +86,73 @@ def _shingles(text: str | None) -> np.ndarray:
 
 
 class Templates:
-    """The templates' shingles, and their MinHash values by size class."""
+    """The templates' shingles, and which templates hold each."""
 
     def __init__(self, templates: dict[str, list[str]]):
         self.sets = [(name, np.unique(_shingles(t))) for name, texts in templates.items() for t in texts]
         if not all(len(s) for _, s in self.sets):
             raise ValueError(f"a license template needs at least {SHINGLE} words")
-        self.classes: dict[int, list[int]] = {}
+        self.holders: dict[int, list[int]] = {}
         for k, (_, own) in enumerate(self.sets):
-            self.classes.setdefault(int(np.ceil(np.log2(len(own)))), []).append(k)
-        self.least = np.array([[(own * f).min() for f in _FACTORS] for _, own in self.sets])
-
-    def retrieve(self, shingles: np.ndarray) -> set[tuple[int, int, int]]:
-        """Template, first and last shingle of every window that shares a band with a template."""
-        found = set()
-        for band, factor in enumerate(_FACTORS):
-            blocks = shingles * factor
-            for level in range(max(self.classes) + 1):
-                if level:  # blocks of twice the length
-                    blocks = np.minimum(blocks[::2], np.append(blocks[1::2], blocks[-1:])[: len(blocks[::2])])
-                if level not in self.classes:
-                    continue
-                windows = np.minimum(blocks, np.append(blocks[1:], blocks[-1:]))
-                wanted = self.least[self.classes[level], band]
-                near = _prefixes(wanted)[(windows >> np.uint64(48)).astype(np.int64)]
-                for i in np.flatnonzero(near).tolist():
-                    found.update((k, i << level, (i + 2) << level) for k, v in zip(self.classes[level], wanted) if v == windows[i])
+            for shingle in own.tolist():
+                self.holders.setdefault(shingle, []).append(k)
+        self.prefixes = np.zeros(1 << 20, bool)
+        self.prefixes[[shingle >> 44 for shingle in self.holders]] = True
+
+    def held(self, shingles: np.ndarray) -> dict[int, list[tuple[int, int]]]:
+        """Per template, place and value of each of its shingles in a text, in order."""
+        found: dict[int, list[tuple[int, int]]] = {}
+        near = np.flatnonzero(self.prefixes[(shingles >> np.uint64(44)).astype(np.int64)])
+        for at, shingle in zip(near.tolist(), shingles[near].tolist()):
+            for k in self.holders.get(shingle, ()):
+                found.setdefault(k, []).append((at, shingle))
         return found
 
 
-def _prefixes(values: np.ndarray) -> np.ndarray:
-    """Whether any of ``values`` starts with given 16 bits."""
-    table = np.zeros(1 << 16, bool)
-    table[(values >> np.uint64(48)).astype(np.int64)] = True
-    return table
+def _stretches(held: list[tuple[int, int]], size: int, share: float) -> Iterator[tuple[float, int, int]]:
+    """Containment, first and last shingle of each separate stretch that holds ``share`` of a template of ``size`` shingles.
+
+    Stretches that overlap count once, by the fullest and then the shortest.
+    """
+    best, counts, low = None, Counter(), 0
+    for at, shingle in held:
+        counts[shingle] += 1
+        while at - held[low][0] >= 2 * size or counts[held[low][1]] > 1:
+            counts[held[low][1]] -= 1
+            if not counts[held[low][1]]:
+                del counts[held[low][1]]
+            low += 1
+        if len(counts) < share * size:
+            continue
+        found = (len(counts) / size, held[low][0], at)
+        if best and found[1] > best[2]:
+            yield best
+            best = None
+        if not best or (found[0], found[1] - at) > (best[0], best[1] - best[2]):
+            best = found
+    if best:
+        yield best
+
+
+def _matches(known: Templates, shingles: np.ndarray, share: float) -> dict[str, tuple[float, int]]:
+    """Per license, the containment of its best match and minus the place of its first shingle."""
+    best: dict[str, tuple[float, int]] = {}
+    for k, held in known.held(shingles).items():
+        name, wanted = known.sets[k]
+        for found, first, _ in _stretches(held, len(wanted), share):
+            best[name] = max(best.get(name, (0.0, 0)), (found, -first))
+    return best
 
 
 def _scan(templates: dict[str, list[str]], share: float):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Templates(templates)
         for batch in batches:
-            words = [_words(t) for t in batch["text"].to_pylist()]
-            per_doc = [window_hashes(w, SHINGLE) for w, _ in words]
-            ends = np.cumsum([len(s) for s in per_doc])
-            best: dict[tuple[int, str], tuple[float, int]] = {}
-            joined = np.concatenate(per_doc) if per_doc else np.empty(0, np.uint64)
-            for k, low, high in known.retrieve(joined) if len(joined) else ():
-                name, wanted = known.sets[k]
-                first, last = np.searchsorted(ends, [low, min(high, len(joined)) - 1], side="right")
-                for doc in range(first, last + 1):  # a window may reach into the next text
-                    start = ends[doc] - len(per_doc[doc])
-                    part = joined[max(low, start) : min(high, ends[doc])]
-                    held = np.isin(part, wanted)
-                    found = len(np.unique(part[held])) / len(wanted)
-                    if found >= share:
-                        at = int(words[doc][1][max(low, start) - start + np.argmax(held)])
-                        best[doc, name] = max(best.get((doc, name), (0.0, 0)), (found, -at))
-            rows = [(batch["doc_id"][doc].as_py(), name, -at, found) for (doc, name), (found, at) in sorted(best.items())]
+            rows = []
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                words, places = _words(text)
+                found = _matches(known, window_hashes(words, SHINGLE), share)
+                rows += [(doc, name, int(places[-at]), held) for name, (held, at) in sorted(found.items())]
             columns = zip(*rows) if rows else [[]] * 4
             types = [pa.int64(), pa.string(), pa.int64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [f.split()[0] for f in _FOUND.split(", ")])
@@ -156,7 +163,7 @@ def _scan(templates: dict[str, list[str]], share: float):
 def find_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None, share: float = 0.8) -> DataFrame:
     """Licenses stated in each text: ``doc_id``, ``license``, ``start_word`` and ``containment``.
 
-    ``containment`` is the share of a template's shingles found within one window; the best match of each
+    ``containment`` is the share of a template's shingles found within one stretch; the best match of each
     license counts, the first of equal ones.  Null texts and texts of fewer than five words state none and
     give no row.  Repeated rows give repeated results.  Columns other than ``doc_id`` and ``text`` are ignored.
     """

@@ -171,6 +171,16 @@ def test_licenses_are_found_in_comments(spark, mark):
     assert (got.license, got.start_word, got.containment) == ("MIT", 5, 1.0)
 
 
+@pytest.mark.parametrize("seed", [298, 906, 2709])
+def test_no_full_notice_is_missed(spark, seed):
+    # Made-up notices whose hashes are all large, so that samples of the smallest hashes around them miss them.
+    series = lambda name, count: " ".join(f"{name}x{k}" for k in range(count))
+    notice = series(f"n{seed}", 21)
+    text = " ".join([series("a", 56), notice, series("b", 55)])
+    got = find_licenses(spark.createDataFrame([(1, text)], EMPTY), {"L": [notice]}).collect()
+    assert list(map(tuple, got)) == [(1, "L", 56, 1.0)]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], EMPTY)
     folder = os.environ["TOKENIZER_DIR"]
