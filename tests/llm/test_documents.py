@@ -181,6 +181,23 @@ def test_no_full_notice_is_missed(spark, seed):
     assert list(map(tuple, got)) == [(1, "L", 56, 1.0)]
 
 
+def test_similar_licenses_are_told_apart(spark):
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+        "Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        "GPL-2.0": gnu.format("General Public License", "2"), "GPL-3.0": gnu.format("General Public License", "3"),
+        "AGPL-3.0": gnu.format("Affero General Public License", "3"), "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "CC-BY-SA-4.0": "This work is licensed under CC BY-SA 4.0.", None: gnu.format("General Public License", "9"),
+    }
+    short = "This work is licensed under the GNU General Public License, version 2."
+    rows = [*enumerate(texts.values()), (20, short), (21, f"{texts['GPL-2.0']}\n{texts['GPL-3.0']}")]
+    got = sorted((r.doc_id, r.license) for r in find_licenses(spark.createDataFrame(rows, EMPTY)).collect())
+    assert got == [*((i, name) for i, name in enumerate(texts) if name), (20, "GPL-2.0"), (21, "GPL-2.0"), (21, "GPL-3.0")]
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], EMPTY)
     folder = os.environ["TOKENIZER_DIR"]
