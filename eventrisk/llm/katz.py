@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrisk.llm.blocks import answer, ask, block_count, distinct_keys, finish, in_blocks, unpack_keys, unpack_values
+from eventrisk.llm.blocks import answer, ask, block_count, distinct_keys, finish, gathered, in_blocks, unpack_keys, unpack_values
 from eventrisk.llm.words import hashes_of, window_hashes, words_of
 from eventrisk.sources.tables import read_table
 
@@ -101,13 +101,20 @@ class Ngrams:
         self.alone = np.where(self.word_count > 0, _discounted(self.word_count, single) / total, unseen)
 
 
-def _total(group: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """Count of each key over all blocks, doubled, plus one for the first block that holds it."""
-    counts = np.zeros(n, np.int64)
+def _merged_counts(group: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """Count of each key over the blocks at hand, with its kind."""
+    counts, kinds = np.zeros(n, np.int64), np.zeros(n, np.int64)
     np.add.at(counts, group, values >> 2)
-    owner = np.zeros(len(group), np.int64)
-    owner[np.unique(group, return_index=True)[1]] = 1
-    return counts[group] * 2 + owner
+    kinds[group] = values & 3
+    return counts * 4 + kinds
+
+
+def _total(group: np.ndarray, values: np.ndarray, merged: np.ndarray, above: bytes | None) -> np.ndarray:
+    """Count of each key over all blocks, doubled, plus one for the first block that holds it."""
+    known = (merged >> 2) * 2 + 1 if above is None else np.frombuffer(above, np.int64)
+    first = np.zeros(len(group), np.int64)
+    first[np.unique(group, return_index=True)[1]] = 1
+    return (known & ~1)[group] + (known & 1)[group] * first
 
 
 def _figures(part: pa.Table) -> pa.Table:
@@ -120,11 +127,18 @@ def _figures(part: pa.Table) -> pa.Table:
     return pa.table({"figures": pa.array([[int(words.sum()), len(words), *seen]], pa.list_(pa.int64()))})
 
 
-def _weights(group: np.ndarray, sums: np.ndarray, n: int) -> np.ndarray:
+def _merged_sums(group: np.ndarray, sums: np.ndarray, n: int) -> np.ndarray:
+    merged = np.zeros(n, _SUMS)
+    merged["seen"], merged["alone"] = np.bincount(group, sums["seen"], n), np.bincount(group, sums["alone"], n)
+    merged["count"][group] = sums["count"]  # the same in every block
+    return merged
+
+
+def _weights(group: np.ndarray, sums: np.ndarray, merged: np.ndarray, above: bytes | None) -> np.ndarray:
     """Backoff weight of each context; negative where an imagined unseen pair had to free the mass."""
-    seen, alone = np.bincount(group, sums["seen"], n), np.bincount(group, sums["alone"], n)
-    count = np.zeros(n)
-    np.maximum.at(count, group, sums["count"])
+    if above is not None:
+        return np.frombuffer(above, np.float64)[group]
+    seen, alone, count = (merged[name] for name in ("seen", "alone", "count"))
     full = count - seen < 1e-6 * np.maximum(count, 1)
     weight = (1 - np.where(full, count, seen) / (count + full)) / (1 - alone)
     return np.where(full, -weight, weight)[group]
@@ -159,9 +173,6 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2) -> DataFrame:
         return own.words, sums
 
     def score(part: pa.Table, known: dict) -> pa.Table:
-        if not part.num_rows:
-            kinds = {"long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_()}
-            return pa.schema([(name, kinds[kind]) for name, kind in map(str.split, _SCORES.split(", "))]).empty_table()
         own = Ngrams(part, folds, fold)
         own.read(known)
         weights = np.frombuffer(known[_WEIGHTS], np.float64)
@@ -181,8 +192,8 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2) -> DataFrame:
             "score": np.add.reduceat(np.log10(np.where(pairs > 0, seen, backed_off)), own.first),
         })
 
-    asked = ask(blocks, send_counts)
-    figures = asked.groupBy("bucket").applyInArrow(_figures, "figures array<long>").agg(
+    asked = gathered(ask(blocks, send_counts), _merged_counts, np.int64, count)
+    figures = asked[-1].groupBy("bucket").applyInArrow(_figures, "figures array<long>").agg(
         *[F.sum(F.col("figures")[i]).alias(f"f{i}") for i in range(2 + 2 * (HIGHEST + 1))]
     )
     stats = figures.select(
@@ -191,8 +202,9 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2) -> DataFrame:
         F.lit(0).alias("bucket"),
         F.concat(F.lit("\x01"), F.to_json(F.array(*figures.columns))).cast("binary").alias("data"),  # packed values of one byte
     )
-    counts = answer(asked, _total, _COUNTS, np.int64).unionAll(stats)
-    weights = answer(ask(blocks, send_sums, counts), _weights, _WEIGHTS, _SUMS)
+    counts = answer(asked, _merged_counts, _total, _COUNTS, np.int64).unionAll(stats)
+    sums = gathered(ask(blocks, send_sums, counts), _merged_sums, _SUMS, count)
+    weights = answer(sums, _merged_sums, _weights, _WEIGHTS, _SUMS)
     return finish(blocks, score, counts.unionAll(weights), _SCORES)
 
 

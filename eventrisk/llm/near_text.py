@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrisk.llm.graph import components, stored
-from eventrisk.llm.words import hashes_of, window_hashes, words_of
+from eventrisk.llm.words import hashes_of, slices, window_hashes, words_of
 from eventrisk.sources.tables import read_table
 
 # With 28 bands of 6 bins a pair at similarity 0.85 (0.8) shares no bucket once in 500,000 (4,000) times.
@@ -58,7 +58,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 def _signed(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(t, size) for t in batch["text"].to_pylist()]
             signs = [signature(s) if len(s) else None for s in sets]
             bands = [s if s is None else window_hashes(s, ROWS)[::ROWS] + np.arange(BANDS, dtype=np.uint64) for s in signs]
@@ -75,7 +75,7 @@ def _signed(size: int):
 
 def _listed(size: int):
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingle_set(t, size).view(np.int64) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({"key": batch["key"], "bands": pa.array(sets, pa.list_(pa.int64()))})
 
@@ -112,7 +112,7 @@ def _confirmed(size: int, percent: int):
     """Keeps the pairs whose full sets are alike enough; neighbouring rows often share a text."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             last: dict[str, np.ndarray] = {}
             found = []
             for a, b in zip(batch["text_a"].to_pylist(), batch["text_b"].to_pylist()):
@@ -124,10 +124,11 @@ def _confirmed(size: int, percent: int):
     return keep
 
 
-def _row_key(docs: DataFrame) -> DataFrame:
+def _row_key(docs: DataFrame, *carried: Column) -> DataFrame:
     """Text rows under a key that orders like the id and tells apart texts that share one."""
     text = F.col("text").cast("string")
-    return docs.select(F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64(text).alias("text")).alias("key"), text.alias("text"))
+    key = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"), F.xxhash64(text).alias("text"))
+    return docs.select(key.alias("key"), text.alias("text"), *carried)
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -139,7 +140,33 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     such rows only keeps all of them.  Rows that share an id share its fate if their texts are linked.
     Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    keyed = _row_key(docs)
+    own = F.col("key.id")
+    out = _grouped(_row_key(docs), shingle_words, percent).withColumn("component", F.coalesce("root.id", own))
+    return out.select(
+        F.nullif(own, F.lit(_NO_ID)).alias("doc_id"),
+        "n_shingles",
+        F.nullif("component", F.lit(_NO_ID)).alias("component_id"),
+        (own == F.col("component")).alias("kept"),
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of ``near_duplicates``, that with the smallest id.
+
+    Rows are told apart by id and text, so different texts under one id, or without any, are judged each by
+    itself.  Repeated rows count as copies.  Texts without words have no copies and all stay.
+    """
+    rows = _row_key(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    groups = _grouped(_row_key(docs), shingle_words, percent).where("root is not null")
+    # Only copies are marked, so that texts need no shuffle as long as Spark finds the marks small enough to send.
+    marks = groups.groupBy("key").agg(F.max(F.col("key") != F.col("root")).alias("gone"), F.count("*").alias("times")).where("gone or times > 1")
+    marked = rows.join(stored(marks, "copies"), "key", "left")
+    once = marked.where("not gone").dropDuplicates(["key"])
+    return marked.where("gone is null").unionAll(once).select("row.*")
+
+
+def _grouped(keyed: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """For each row its ``key``, ``n_shingles`` and ``root``, the smallest key of its group (null without words)."""
     kinds = "key struct<id: long, text: long>, n_shingles long, same binary, bytes binary, bands array<long>"
     signed = stored(keyed.mapInArrow(_signed(shingle_words), kinds), "signatures")
     classes = stored(signed.where("same is not null").groupBy("same").agg(F.min("key").alias("key"), F.min("bytes").alias("bytes"), F.min("bands").alias("bands")), "classes")
@@ -173,15 +200,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         if members.isEmpty():
             roots = components(links)
             break
-    of_class = classes.join(roots.withColumnRenamed("id", "key"), "key", "left").select("same", F.coalesce("root", "key")["id"].alias("component"))
-    own = F.col("key.id")
-    out = signed.select("key", "n_shingles", "same").join(of_class, "same", "left").withColumn("component", F.coalesce("component", own))
-    return out.select(
-        F.nullif(own, F.lit(_NO_ID)).alias("doc_id"),
-        "n_shingles",
-        F.nullif("component", F.lit(_NO_ID)).alias("component_id"),
-        (own == F.col("component")).alias("kept"),
-    )
+    of_class = classes.join(roots.withColumnRenamed("id", "key"), "key", "left").select("same", F.coalesce("root", "key").alias("root"))
+    return signed.select("key", "n_shingles", "same").join(of_class, "same", "left").select("key", "n_shingles", "root")
 
 
 def _buckets(buckets: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrisk.llm.graph import stored
-from eventrisk.llm.words import hashes_of, window_hashes, words_of
+from eventrisk.llm.words import hashes_of, slices, window_hashes, words_of
 from eventrisk.sources.tables import read_table
 
 # Frequent short words of English, German, French and Spanish.
@@ -27,10 +27,11 @@ STOP_WORDS = frozenset(
     b"el los las y que del se por con una para es al lo como su".split()
 )
 _SYMBOLS = b"#*$%&|<>"
+_OTHERS = bytes(b for b in range(256) if b not in _SYMBOLS and b not in b"\x20\x09\x0a\x0b\x0c\x0d")
 _UPPER, _LOWER = bytes(range(65, 91)), bytes(range(97, 123))
 _MEASURES = [
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-    "n_lines", "n_stop_words", "n_upper", "n_lower", "n_marks",
+    "n_lines", "n_stop_words", "n_upper", "n_lower", "n_marks", "n_symbol_words",
 ]
 
 
@@ -61,11 +62,12 @@ def measures(text: str | None) -> tuple[int, ...]:
         without(_UPPER),
         without(_LOWER),
         without(b"!?"),
+        len(data.translate(None, _OTHERS).split()),
     )
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         found = np.array([measures(t) for t in batch["text"].to_pylist()], np.int64).reshape(-1, len(_MEASURES))
         yield pa.RecordBatch.from_arrays([batch["row"], *map(pa.array, found.T)], ["row", *_MEASURES])
 
@@ -82,9 +84,11 @@ def rules() -> dict[str, Column]:
         "length": _vote(words >= 50, words < 10),
         "word_length": _vote(share("word_chars").between(3.5, 8), ~share("word_chars").between(2.5, 11)),
         "symbols": _vote(share("n_symbols") < 0.02, share("n_symbols") > 0.1),
+        "symbol_words": _vote(share("n_symbol_words") < 0.05, share("n_symbol_words") > 0.3),
         "repeated_lines": _vote(F.col("n_dup_lines") == 0, F.col("n_dup_lines") > 0.3 * F.col("n_lines")),
         "repeated_words": _vote(share("n_repeat_words") < 0.1, share("n_repeat_words") > 0.3),
-        "stop_words": _vote(share("n_stop_words") > 0.1, (share("n_stop_words") < 0.02) & (words >= 20)),
+        # Few stop words may also mean a language without a list, so this rule never speaks against a text.
+        "stop_words": _vote(share("n_stop_words") > 0.1, F.lit(False)),
         "capitals": _vote(F.col("n_upper") < 0.15 * letters, F.col("n_upper") > 0.3 * letters),
         "marks": _vote(share("n_marks") < 0.05, share("n_marks") > 0.2),
     }

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrisk.llm.blocks import answer, ask, block_count, distinct_keys, finish, in_blocks
+from eventrisk.llm.blocks import answer, ask, block_count, distinct_keys, finish, gathered, in_blocks, rest_of
 from eventrisk.llm.words import hashes_of, window_hashes, words_of
 from eventrisk.sources.tables import read_table
 
@@ -56,9 +56,8 @@ def _of_all(per_doc: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return (np.concatenate(per_doc) if per_doc else np.empty(0, np.uint64)), owner
 
 
-def _suspects(words: list[list[bytes]], shared: bytes, window: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """Per document, the starts of windows round shared anchors, and their hashes."""
-    hashes = [hashes_of(w) for w in words]
+def _suspects(hashes: list[np.ndarray], shared: bytes, window: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Per document's word hashes, the starts of windows round shared anchors, and their hashes."""
     anchors = [_anchors(h, window) for h in hashes]
     keys, order, starts = distinct_keys(_of_all([a[1] for a in anchors])[0])
     flags = np.empty(len(order), bool)
@@ -89,7 +88,9 @@ def drop_repeats(docs: DataFrame, window: int = 13, keep_layout: bool = True) ->
     ``n_removed`` are replaced.  Windows are compared by 64-bit hashes.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
-    blocks = in_blocks(docs.select("doc_id", "text", *[F.col(f"`{c}`") for c in others]), block_count(docs))
+    docs = docs.select("doc_id", "text", *[F.col(f"`{c}`") for c in others])
+    count = block_count(docs)
+    blocks = in_blocks(docs, count)
 
     def send_anchors(part: pa.Table, _: dict) -> tuple[np.ndarray, np.ndarray]:
         hashes, owner = _of_all([_anchors(hashes_of(words_of(t)), window)[1] for t in part["text"].to_pylist()])
@@ -98,58 +99,63 @@ def drop_repeats(docs: DataFrame, window: int = 13, keep_layout: bool = True) ->
         last = owner[np.r_[starts[1:], len(owner)] - 1] if len(starts) else owner
         return keys, owner[starts] != last
 
-    def shared(group: np.ndarray, in_many: np.ndarray, n: int) -> np.ndarray:
-        return (np.bincount(group, minlength=n) + np.bincount(group, in_many, n) > 1)[group]
+    def in_several(group: np.ndarray, in_many: np.ndarray, n: int) -> np.ndarray:
+        return np.bincount(group, minlength=n) + np.bincount(group, in_many, n) > 1
+
+    def shared(group: np.ndarray, _: np.ndarray, merged: np.ndarray, above: bytes | None) -> np.ndarray:
+        return (merged if above is None else np.frombuffer(above, bool))[group]
 
     def first_ids(part: pa.Table, known: dict) -> tuple:
-        words = [words_of(t) for t in part["text"].to_pylist()]
-        at, found = _suspects(words, known.get(1, b""), window)
+        texts = part["text"].to_pylist()
+        hashes = [hashes_of(words_of(t)) for t in texts]
+        sizes = [len(h) for h in hashes]
+        at, found = _suspects(hashes, known.get(1, b""), window)
         hashes, owner = _of_all(found)
         keys, order, starts = distinct_keys(hashes)
         ids = _ids(part)[owner]
         first = np.minimum.reduceat(ids[order], starts) if len(starts) else np.empty(0, np.int64)
-        return words, at, ids, keys, order, starts, first
+        return texts, sizes, at, ids, keys, order, starts, first
 
     def send_windows(part: pa.Table, known: dict) -> tuple[np.ndarray, np.ndarray]:
         *_, keys, _, _, first = first_ids(part, known)
         return keys, first
 
-    def earlier_elsewhere(group: np.ndarray, first: np.ndarray, n: int) -> np.ndarray:
-        least = np.full(n, _NO_ID)
-        np.minimum.at(least, group, first)
-        return first > least[group]
+    def least(group: np.ndarray, first: np.ndarray, n: int) -> np.ndarray:
+        merged = np.full(n, _NO_ID)
+        np.minimum.at(merged, group, first)
+        return merged
+
+    def earlier_elsewhere(group: np.ndarray, first: np.ndarray, merged: np.ndarray, above: bytes | None) -> np.ndarray:
+        later = first > merged[group]
+        return later if above is None else later | np.frombuffer(above, bool)[group]
 
     def cut(part: pa.Table, known: dict) -> pa.Table:
-        words, at, ids, _, order, starts, first = first_ids(part, known)
+        texts, n_words, at, ids, _, order, starts, first = first_ids(part, known)
         sizes = np.diff(np.r_[starts, len(order)])
         repeated = np.empty(len(order), bool)
         elsewhere = np.repeat(np.frombuffer(known.get(2, b""), bool), sizes)
         repeated[order] = elsewhere | (ids[order] > np.repeat(first, sizes))
-        texts, removed, seen = part["text"].to_pylist(), [], 0
-        for k, (own, places) in enumerate(zip(words, at)):
+        removed, seen = [], 0
+        for k, places in enumerate(at):
             places, seen = places[repeated[seen : seen + len(places)]], seen + len(places)
-            lost = 0
-            if len(places):
-                edge = np.zeros(len(own) + 1, np.int32)
-                edge[places] += 1
-                edge[places + window] -= 1
-                kept = np.cumsum(edge[:-1]) == 0
-                lost = len(own) - int(kept.sum())
-                own = compress(own, kept.tolist())
-            if lost or not keep_layout:
-                texts[k] = b" ".join(own).decode("utf-8", "surrogatepass")
-            removed.append(lost)
+            edge = np.zeros(n_words[k] + 1, np.int32)
+            edge[places] += 1
+            edge[places + window] -= 1
+            kept = np.cumsum(edge[:-1]) == 0
+            removed.append(n_words[k] - int(np.count_nonzero(kept)))
+            if removed[k] or not keep_layout:
+                texts[k] = b" ".join(compress(words_of(texts[k]), kept.tolist())).decode("utf-8", "surrogatepass")
         return pa.table({
             "doc_id": part["doc_id"],
             "text": pa.array(texts, pa.string()),
             "rest": part["rest"],
-            "n_words": pa.array([len(w) for w in words], pa.int64()),
+            "n_words": pa.array(n_words, pa.int64()),
             "n_removed": pa.array(removed, pa.int64()),
         })
 
-    anchors = answer(ask(blocks, send_anchors), shared, 1, np.bool_)
-    windows = answer(ask(blocks, send_windows, anchors), earlier_elsewhere, 2, np.int64)
-    rest = blocks.schema["rest"].dataType.simpleString()
+    anchors = answer(gathered(ask(blocks, send_anchors), in_several, np.bool_, count), in_several, shared, 1, np.bool_)
+    windows = answer(gathered(ask(blocks, send_windows, anchors), least, np.int64, count), least, earlier_elsewhere, 2, np.int64)
+    rest = docs.select(rest_of(docs).alias("rest")).schema["rest"].dataType.simpleString()
     out = finish(blocks, cut, anchors.unionAll(windows), f"doc_id long, text string, rest {rest}, n_words long, n_removed long")
     return out.select("doc_id", "text", *[F.col("rest")[c].alias(c) for c in others], "n_words", "n_removed")
 

@@ -7,7 +7,10 @@ A word is a longest run of characters other than space and the controls
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -55,3 +58,10 @@ def window_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
         out *= _MULTIPLIER
         out += hashes[j : j + count]
     return out ^ (out >> np.uint64(29))
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, so that few texts are Python objects at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from eventrisk.llm import bpe, katz, packing
+from eventrisk.llm import blocks, bpe, katz, packing
 from eventrisk.llm.licenses import find_licenses
 from eventrisk.llm.near_text import near_duplicates
 from eventrisk.llm.quality import learn_weights, measures, posterior, rate_texts
@@ -32,8 +32,9 @@ def test_covers_hold_every_difference():
         assert {(a - b) % period for a in cover for b in cover} == set(range(period))
 
 
-@pytest.mark.parametrize("window", [13, 30])
-def test_repeated_passages_are_removed(documents, odd_documents, window):
+@pytest.mark.parametrize("window,fan", [(13, 256), (30, 256), (13, 2)])
+def test_repeated_passages_are_removed(documents, odd_documents, window, fan, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN", fan)
     first = {}
     for i, text in odd_documents:
         own = words(text)
@@ -53,6 +54,21 @@ def test_repeated_passages_are_removed(documents, odd_documents, window):
     assert set(got.columns) == {*documents.columns, "n_words", "n_removed"}
 
 
+def test_rows_sent_grow_with_the_blocks(documents, monkeypatch):
+    """Twice the blocks send about twice the rows at every level, not four times as many."""
+    monkeypatch.setattr(blocks, "FAN", 4)
+
+    def rows_sent(count):
+        keys = lambda docs, _: (np.arange(1, 1001, dtype=np.uint64) << np.uint64(54), np.ones(1000, np.int64))
+        merge = lambda group, values, n: np.bincount(group, values, n).astype(np.int64)
+        levels = blocks.gathered(blocks.ask(blocks.in_blocks(documents, count), keys), merge, np.int64, count)
+        return [level.count() for level in levels]
+
+    few, many = rows_sent(8), rows_sent(16)
+    assert len(few) == len(many) == 2
+    assert few[0] <= 8 * 4 and many[0] <= 16 * 4 and few[1] <= 2 * 4 * 4 and many[1] <= 4 * 4 * 4
+
+
 @pytest.mark.parametrize("size,percent", [(3, 85), (5, 80)])
 def test_near_duplicate_groups(documents, odd_documents, size, percent):
     sets = {}
@@ -69,7 +85,9 @@ def test_near_duplicate_groups(documents, odd_documents, size, percent):
     assert sorted(map(tuple, near_duplicates(documents, size, percent).collect())) == expected
 
 
-def test_katz_scores_and_normalisation(documents, odd_documents):
+@pytest.mark.parametrize("fan", [256, 2])
+def test_katz_scores_and_normalisation(documents, odd_documents, fan, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN", fan)
     tokens = [(i, [*words(t, lower=True), None]) for i, t in odd_documents]
     train = [t for i, t in tokens if zlib.crc32(str(i).encode()) % 7 != 2]
     single, pairs = Counter(w for t in train for w in t), Counter(p for t in train for p in zip(["start", *t], t))
@@ -135,8 +153,8 @@ def test_packed_pieces_cover_every_document(documents, odd_documents):
 
 
 def test_quality_measures_and_weights(documents, odd_documents):
-    assert measures("a b c a b c\nx\nx\n \n#") == (9, 9, 1, 1, 6, 4, 0, 0, 8, 0)
-    assert measures(None) == measures(" \n") == (0,) * 10
+    assert measures("a b c a b c\nx\nx\n \n#") == (9, 9, 1, 1, 6, 4, 0, 0, 8, 0, 1)
+    assert measures(None) == measures(" \n") == (0,) * 11
     # Made-up votes: two thirds good documents, rules right nine times in ten.
     rng = np.random.default_rng(3)
     good = rng.random(4000) < 2 / 3
