@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrisk.llm.graph import stored
-from eventrisk.llm.near_text import near_duplicates
+from eventrisk.llm.near_text import drop_near_duplicates
 from eventrisk.llm.packing import pack_texts
 from eventrisk.llm.quality import rate_texts
 from eventrisk.llm.repeats import drop_repeats
@@ -23,26 +23,25 @@ from eventrisk.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules accept."""
-    return rate_texts(docs).where("kept").select("row.*").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Documents that the quality rules accept; null and empty texts go."""
+    return rate_texts(docs).where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once; rows without an id stay."""
-    gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
-    return left.where("doc_id is not null").dropDuplicates(["doc_id"]).unionAll(left.where("doc_id is null"))
+    """One document of each near-duplicate group, that with the smallest id; null and empty texts stay."""
+    return drop_near_duplicates(docs)
 
 
 def keep_first_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that earlier ones hold; those with no words left go."""
-    cut = drop_repeats(docs).where("n_words > n_removed")
-    cut = cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
-    return cut.select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Documents without the passages that earlier ones hold; those with no words left go, null and empty ones too."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    cut = drop_repeats(docs.select("doc_id", "text", row.alias("row"))).where("n_words > n_removed")
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return cut.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every piece of every document with its place in the training sequences."""
+    """Every piece of every document with its place in the training sequences; a null text counts as empty."""
     return pack_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
