@@ -10,6 +10,7 @@ batch ever holds more than one partition's sequences.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 
@@ -33,6 +34,16 @@ def seeded_weights(shapes: dict[str, tuple[int, ...]], seed: int = 42, scale: st
     return out
 
 
+def chosen_weights(shapes: dict[str, tuple[int, ...]], supplied: dict[str, np.ndarray] | None, seed: int) -> dict[str, np.ndarray]:
+    """The supplied arrays, all of which must be there in their shapes, or seeded ones if none are supplied."""
+    if supplied is None:
+        return seeded_weights(shapes, seed)
+    for name, shape in shapes.items():
+        if name not in supplied or supplied[name].shape != tuple(shape):
+            raise ValueError(f"weight array {name!r} is missing or not of shape {tuple(shape)}")
+    return supplied
+
+
 def layer_norm(x: np.ndarray, gamma: np.ndarray | None = None, beta: np.ndarray | None = None, eps: float = LN_EPS) -> np.ndarray:
     mu = x.mean(axis=-1, keepdims=True)
     var = x.var(axis=-1, keepdims=True)
@@ -55,9 +66,26 @@ def softmax(x: np.ndarray, mask: np.ndarray | None = None, axis: int = -1) -> np
     return np.divide(e, s, out=np.zeros_like(e), where=s > 0)
 
 
+_STEPS, _FURTHEST = 1024, 9  # grid points per unit, and where the distribution function is 0 or 1 in double precision
+
+
+@lru_cache(1)
+def _normal_grid() -> tuple[np.ndarray, np.ndarray]:
+    """The standard normal distribution function on a grid, and its slope per grid step."""
+    x = np.arange(-_FURTHEST * _STEPS, _FURTHEST * _STEPS + 2) / _STEPS
+    share = np.array([0.5 * math.erfc(-v / math.sqrt(2.0)) for v in x.tolist()])
+    return share, np.exp(-x * x / 2) / math.sqrt(2 * math.pi) / _STEPS
+
+
 def gelu(x: np.ndarray) -> np.ndarray:
-    """Exact GELU, x * Phi(x), with the error function from ``math.erf`` vectorised."""
-    return 0.5 * x * (1.0 + np.vectorize(math.erf)(x / math.sqrt(2.0)))
+    """x times the standard normal distribution function at x, interpolated by cubics to about 1e-14."""
+    share, slope = _normal_grid()
+    at = (np.clip(x, -_FURTHEST, _FURTHEST) + _FURTHEST) * _STEPS
+    k = np.nan_to_num(at).astype(int)
+    t = at - k
+    rise = share[k + 1] - share[k]
+    bend = slope[k] - rise, rise - slope[k + 1]
+    return x * (share[k] + t * (rise + (1 - t) * (bend[0] * (1 - t) + bend[1] * t)))
 
 
 def sinusoid_table(length: int, dim: int) -> np.ndarray:

@@ -10,6 +10,7 @@ run in NumPy on Arrow batches.
 from __future__ import annotations
 
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ from eventrisk.plans.transfers import _context_fields, _context_input
 from eventrisk.operators.history import context_features
 from eventrisk.operators.sequences import entity_sequences
 from eventrisk.operators.spec import TRANSFER_SPEC
+from eventrisk.session import run_dir
+from eventrisk.sources.sinks import materialize, write_report
 from eventrisk.sources.tables import ANON_FEATURES, read_table
 
 
@@ -48,7 +51,9 @@ def _dot(a: Column, b: Column) -> Column:
 # --- event embeddings ------------------------------------------------------------------------------
 
 
-def event_embeddings(spark: SparkSession, data_dir: str, dim: int = 8, fused: bool = True, out_dim: int = 32, seed: int = 42) -> DataFrame:
+def event_embeddings(
+    spark: SparkSession, data_dir: str, dim: int = 8, fused: bool = True, out_dim: int = 32, seed: int = 42, weights: dict[str, np.ndarray] | None = None
+) -> DataFrame:
     """One vector per bank event: embedding lookups of tipo, pais and device plus projections of amount and hour.
 
     Unfused, the five field vectors are concatenated (5 x ``dim``); fused, the
@@ -60,7 +65,7 @@ def event_embeddings(spark: SparkSession, data_dir: str, dim: int = 8, fused: bo
     shapes = {f"emb_{f}": (max(m.values(), default=0) + 1, dim) for f, m in maps.items()}
     shapes.update({"amount_w": (1, dim), "amount_b": (dim,), "hour_w": (1, dim), "hour_b": (dim,),
                    "fuse_w": (5 * dim, out_dim), "fuse_b": (out_dim,), "fuse_gamma": (out_dim,), "fuse_beta": (out_dim,)})
-    w = N.seeded_weights(shapes, seed)
+    w = N.chosen_weights(shapes, weights, seed)
     ev = bank_events(spark, data_dir).select(
         "cliente_id", "evento_num", *[index_fixed(f, maps[f]).alias(f"{f}_code") for f in maps],
         F.coalesce(F.least(F.col("valor") / 10000.0, F.lit(1.0)), F.lit(0.0)).alias("amount"), (F.col("hora") / 23.0).alias("hour"),
@@ -161,7 +166,9 @@ def top_attended_events(spark: SparkSession, data_dir: str, heads: int = 4, d_he
 # --- feature attention over anonymised rows ---------------------------------------------------------
 
 
-def creditcard_feature_attention(spark: SparkSession, data_dir: str, d: int = 16, heads: int = 4, maps: bool = True, seed: int = 42) -> DataFrame:
+def creditcard_feature_attention(
+    spark: SparkSession, data_dir: str, d: int = 16, heads: int = 4, maps: bool = True, seed: int = 42, weights: dict[str, np.ndarray] | None = None
+) -> DataFrame:
     """Attention across each anonymised row's 30 feature tokens (V1..V28, scaled amount and time), with a CLS read-out.
 
     Each feature value becomes a token ``x_f * w_f + b_f``; a CLS token leads
@@ -175,7 +182,7 @@ def creditcard_feature_attention(spark: SparkSession, data_dir: str, d: int = 16
     shapes = {"tok_w": (nf, d), "tok_b": (nf, d), "cls": (1, d), "ln0_gamma": (d,), "ln0_beta": (d,), "att_q": (d, d), "att_k": (d, d),
               "att_v": (d, d), "att_o": (d, d), "ln1_gamma": (d,), "ln1_beta": (d,), "ff1_w": (d, 2 * d), "ff1_b": (2 * d,),
               "ff2_w": (2 * d, d), "ff2_b": (d,), "lnf_gamma": (d,), "lnf_beta": (d,), "out_w": (d, 1), "out_b": (1,)}
-    w = N.seeded_weights(shapes, seed)
+    w = N.chosen_weights(shapes, weights, seed)
     x = rows.select("row_hash", "split", "Class", F.array(*[F.col(c).cast("double") for c in cols]).alias("x"))
 
     def run(batches):
@@ -210,7 +217,6 @@ def _score_sequences(df: DataFrame, key: str, source: str, f: int, length: int,
                 continue
             x = np.stack(pdf["_x"].to_numpy()).reshape(len(pdf), length, f)
             m = np.stack(pdf["_m"].to_numpy()).astype(bool)
-            x = np.nan_to_num(x, nan=0.0, posinf=0.0, neginf=0.0)
             logit, pooled, _ = N.encode_sequences(x, m, w, heads)
             finite = np.isfinite(logit) & np.isfinite(pooled).all(axis=1)
             yield pd.DataFrame({"source": source, "key": pdf[key].astype(str), "logit": logit, "probability": N.sigmoid(logit),
@@ -219,16 +225,19 @@ def _score_sequences(df: DataFrame, key: str, source: str, f: int, length: int,
     return df.select(key, "_x", "_m").mapInPandas(run, "source string, key string, logit double, probability double, embedding array<double>, finite boolean")
 
 
-def sequence_scoring(spark: SparkSession, data_dir: str, d: int = 16, heads: int = 4, seed: int = 42) -> DataFrame:
+def sequence_scoring(
+    spark: SparkSession, data_dir: str, d: int = 16, heads: int = 4, seed: int = 42, weights: dict[str, np.ndarray] | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Batch inference of one encoder over three sequence tables: bank customers (last 10 tokens),
     card customers (last 64 events) and transfers (prior-13 context windows).
 
-    Returns logit, probability and pooled embedding per customer or event;
-    ``finite`` marks outputs without NaN or infinity, so callers count them.
+    Returns logit, probability and pooled embedding per customer or event; ``finite`` marks outputs without
+    NaN or infinity, which a report beside the written scores counts per table.  ``weights`` are the arrays of
+    a model (``read_arrays`` takes them from a table); without them a seeded model is used.
     """
     out = []
     f = 5
-    w = N.seeded_weights(N.encoder_shapes(f, d, 2 * d), seed)
+    w = N.chosen_weights(N.encoder_shapes(f, d, 2 * d), weights, seed)
     bank = last_ten(spark, data_dir).select(
         F.col("cliente_id").cast("string").alias("k"),
         F.flatten(F.transform("tokens", lambda t: F.array(t["tipo"].cast("double") / 8.0, t["pais"].cast("double") / 7.0,
@@ -246,7 +255,7 @@ def sequence_scoring(spark: SparkSession, data_dir: str, d: int = 16, heads: int
                  F.array_repeat(F.lit(0.0), pad * f)).alias("_x"),
         F.concat(F.array_repeat(F.lit(1), F.col("length")), F.array_repeat(F.lit(0), pad)).alias("_m"))
     out.append(_score_sequences(card, "k", "card", f, 64, w, heads))
-    base = _context_input(spark, data_dir, None)
+    base = _context_input(spark, data_dir)
     ctx = context_features(base, TRANSFER_SPEC, _context_fields(), 13)
     pad = F.lit(13) - F.col("length")
     tr = ctx.select(
@@ -260,4 +269,7 @@ def sequence_scoring(spark: SparkSession, data_dir: str, d: int = 16, heads: int
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)
-    return res
+    folder = out_dir or run_dir(spark, "sequence_scoring")
+    scored = materialize(spark, res, os.path.join(folder, "scores"))
+    write_report(scored.groupBy("source").agg(F.count("*").alias("scored"), F.count_if(~F.col("finite")).alias("nonfinite")), os.path.join(folder, "report"))
+    return scored
