@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventrisk.functions import f1_score, logistic_loss_term, ratio_or_null, ratio_or_zero, sigmoid
+from eventrisk.operators.quantiles import exact_quantiles
 
 SWEEP_THRESHOLDS = [0.1, 0.2, 0.3, 0.5, 0.7, 0.9]
 _BUCKETS = 4096
@@ -211,13 +212,15 @@ def midpoint_threshold(df: DataFrame, by: list[str], score: str = "score", label
 
 def score_separation(df: DataFrame, by: list[str], score: str = "score", label: str = "label", gap: float = 0.01) -> DataFrame:
     """Per class: rows, mean, exact median, min and max; whether class means differ by at least ``gap``."""
-    per = df.groupBy(*by, F.col(label).alias("label")).agg(
+    df = df.select(*by, F.col(label).alias("label"), F.col(score).alias("_score"))
+    per = df.groupBy(*by, "label").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.avg(score).alias("mean"),
-        F.percentile(score, 0.5).alias("median"),
-        F.min(score).alias("min"),
-        F.max(score).alias("max"),
+        F.avg("_score").alias("mean"),
+        F.min("_score").alias("min"),
+        F.max("_score").alias("max"),
     )
+    medians = exact_quantiles(df, [*by, "label"], "_score", [0.5])
+    per = per.join(medians, [*by, "label"]).select(*by, "label", "rows", "mean", F.col("quantiles")[0].alias("median"), "min", "max")
     w = Window.partitionBy(*by)
     m1 = F.max(F.when(F.col("label") == 1, F.col("mean"))).over(w)
     m0 = F.max(F.when(F.col("label") == 0, F.col("mean"))).over(w)

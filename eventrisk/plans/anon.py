@@ -22,6 +22,7 @@ from eventrisk.operators import metrics as M
 from eventrisk.operators import models
 from eventrisk.operators.clean import dedupe_report as _dedupe_report
 from eventrisk.operators.clean import dedupe_rows
+from eventrisk.operators.quantiles import exact_quantiles
 from eventrisk.operators.split import audit_overlap, hash_folds, hash_sample, split_keys
 from eventrisk.session import run_dir
 from eventrisk.sources.sinks import write_partitioned, write_report
@@ -155,7 +156,7 @@ def negative_sample(spark: SparkSession, data_dir: str, n: int = 5000, seed: int
 
 
 def _box(d: DataFrame) -> DataFrame:
-    q = d.groupBy("Class").agg(F.percentile("Amount", [0.25, 0.5, 0.75]).alias("_q"))
+    q = exact_quantiles(d, ["Class"], "Amount", [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "_q")
     q = q.select("Class", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     return q.withColumn("_iqr", F.col("q3") - F.col("q1"))
 
@@ -192,7 +193,7 @@ def amount_histogram(spark: SparkSession, data_dir: str, bins: int = 50, clip: b
     """Equal-width histogram of amounts per class over [min, max], optionally after dropping values above p99."""
     d = distinct_rows(spark, data_dir).select("Class", "Amount")
     if clip:
-        p99 = d.groupBy("Class").agg(F.percentile("Amount", 0.99).alias("_p99"))
+        p99 = exact_quantiles(d, ["Class"], "Amount", [0.99]).select("Class", F.col("quantiles")[0].alias("_p99"))
         d = d.join(p99, "Class").where(F.col("Amount") <= F.col("_p99")).drop("_p99")
     rng = d.groupBy("Class").agg(F.min("Amount").alias("_lo"), F.max("Amount").alias("_hi"), F.count(F.lit(1)).alias("_rows"))
     rng = rng.withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
@@ -226,8 +227,8 @@ def amount_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     d = distinct_rows(spark, data_dir)
     s = d.groupBy("Class").agg(
         F.count(F.lit(1)).cast("bigint").alias("count"), F.avg("Amount").alias("mean"), F.stddev_samp("Amount").alias("std"),
-        F.min("Amount").alias("min"), F.percentile("Amount", [0.25, 0.5, 0.75]).alias("_q"), F.max("Amount").alias("max"),
-    )
+        F.min("Amount").alias("min"), F.max("Amount").alias("max"),
+    ).join(exact_quantiles(d, ["Class"], "Amount", [0.25, 0.5, 0.75]).withColumnRenamed("quantiles", "_q"), "Class")
     w = Window.partitionBy(F.lit(1))
     total = F.sum("mean").over(w) - F.col("mean")
     n_classes = F.count(F.lit(1)).over(w)

@@ -18,6 +18,7 @@ from eventrisk.operators import metrics as M
 from eventrisk.operators import models
 from eventrisk.operators.clean import binarize, coerce_numeric, dedupe_rows
 from eventrisk.operators.encode import index_fitted, sorted_vocabulary, zscore
+from eventrisk.operators.quantiles import exact_median
 from eventrisk.operators.sequences import first_value, flatten_sequence
 from eventrisk.operators.spec import EventSpec
 from eventrisk.operators.split import hash_folds, split_keys
@@ -46,7 +47,7 @@ def churn_snapshot_clean(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = out_dir or run_dir(spark, "churn_snapshot_clean")
     s = snapshot_split(spark, data_dir)
     train = s.where(F.col("split") == "train")
-    median = train.agg(F.percentile("total_charges", 0.5).alias("m")).first()["m"]
+    median = exact_median(train, "total_charges")
     filled = s.withColumn("total_charges_filled", F.coalesce(F.col("total_charges"), F.lit(median).cast("double")))
     path = write_partitioned(filled.select("customerID", "total_charges", "total_charges_filled", "churn", "split"), os.path.join(out_dir, "split_table"))
     tr = filled.where(F.col("split") == "train")
@@ -80,7 +81,7 @@ def churn_snapshot_models(spark: SparkSession, data_dir: str, seed: int = 42) ->
     """Logistic regression, random forest and boosted trees on the snapshot; test metrics per model."""
     s = snapshot_split(spark, data_dir, seed).where(F.col("churn").isNotNull())
     train = s.where(F.col("split") == "train")
-    median = train.agg(F.percentile("total_charges", 0.5).alias("m")).first()["m"]
+    median = exact_median(train, "total_charges")
     s = s.withColumn("total_charges_filled", F.coalesce(F.col("total_charges"), F.lit(median).cast("double")))
     train = s.where(F.col("split") == "train")
     st = train.agg(*[F.avg(c).alias(f"m_{c}") for c in SNAPSHOT_NUMBERS], *[F.stddev_pop(c).alias(f"s_{c}") for c in SNAPSHOT_NUMBERS]).first()
@@ -118,11 +119,11 @@ def _classifier_metrics(scored: DataFrame, label: str) -> DataFrame:
 
 def _fold_scores(train: DataFrame, rows: DataFrame, trees: int, seed: int) -> DataFrame:
     """Adds ``score`` to ``rows``; everything fitted comes from ``train``."""
-    n = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("churn") == 1).alias("p"), F.percentile("total_charges", 0.5).alias("m")).first()
+    n = train.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("churn") == 1).alias("p")).first()
     if n["p"] in (0, n["n"]):  # nothing to tell apart: the smoothed share of churners
         return rows.withColumn("score", F.lit((n["p"] + 1.0) / (n["n"] + 2.0)))
     inputs = {f"n_{c}": F.col(c).cast("double") for c in SNAPSHOT_NUMBERS if c != "total_charges_filled"}
-    inputs["n_total_charges"] = F.coalesce(F.col("total_charges"), F.lit(n["m"]).cast("double"), F.lit(0.0))
+    inputs["n_total_charges"] = F.coalesce(F.col("total_charges"), F.lit(exact_median(train, "total_charges")).cast("double"), F.lit(0.0))
     for c in SNAPSHOT_CATEGORIES:
         vocab = sorted_vocabulary(train, c)
         inputs[f"i_{c}"] = index_fitted(c, vocab, start=0, unknown=len(vocab)).cast("double")

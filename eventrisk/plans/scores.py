@@ -14,6 +14,7 @@ from eventrisk.functions import ratio_or_null, ratio_or_zero
 from eventrisk.operators import metrics as M
 from eventrisk.operators.clean import dedupe_rows, nonfinite_counts, repair_nonfinite
 from eventrisk.operators.history import attack_episodes, preventive_label
+from eventrisk.operators.quantiles import exact_quantiles
 from eventrisk.operators.spec import CARD_SPEC
 from eventrisk.operators.split import audit_overlap
 from eventrisk.plans.common import CARD_CTE, SCORED_CTE, card_events, scored_events
@@ -585,14 +586,16 @@ def blind_spot(spark: SparkSession, data_dir: str, t: float = 0.5) -> DataFrame:
     ).distinct()
     s = scored_events(spark, data_dir).select("event_id", "model", "split", "score")
     x = s.join(roles, "event_id")
-    return x.groupBy("model", "split", "role").agg(
+    groups = ["model", "split", "role"]
+    figures = x.groupBy(*groups).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
         F.avg("score").alias("mean"),
-        F.percentile("score", 0.5).alias("median"),
         F.min("score").alias("min"),
         F.max("score").alias("max"),
         F.avg((F.col("score") < t).cast("double")).alias("missed"),
     )
+    out = figures.join(exact_quantiles(x, groups, "score", [0.5]), groups)
+    return out.select(*groups, "rows", "mean", F.col("quantiles")[0].alias("median"), "min", "max", "missed")
 
 
 _EPISODE_SQL = """

@@ -12,7 +12,7 @@ import pandas as pd
 
 TABLES = [
     "transfers", "card_events", "score_log", "bank_events", "churn_events", "churn_snapshot", "anon_card_tx",
-    "train_history", "vocab", "embeddings", "lineitem", "payee_registry",
+    "train_history", "vocab", "embeddings", "lineitem", "payee_registry", "transfer_scores",
 ]
 
 

@@ -19,8 +19,7 @@ def _features(df, **kw):
 def _same(a, b):
     """Equal, except that running sums (prior_sum, recent_sum) may differ in the last bits of a double.
 
-    The block scan adds a hot payee's amounts block by block, and block
-    boundaries depend on how many rows exist, so the addition order can change.
+    Amounts are added block by block, so the order of additions can change.
     """
     sums = {FEATURES.index("prior_sum"), FEATURES.index("recent_sum")}
     for i, (x, y) in enumerate(zip(a, b)):
@@ -33,10 +32,10 @@ def _same(a, b):
 
 
 def test_later_events_never_change_earlier_features(spark, sf001):
-    """Features of rows up to a step are the same whether or not the later rows exist, on both scan paths."""
+    """Features of rows up to a step are the same whether or not the later rows exist, for wide and narrow blocks."""
     t = modelled_transfers(spark, sf001)
     cut = 400
-    for kw in ({"hot_rows": 10**9}, {"hot_rows": 150, "rows_per_block": 83}):
+    for kw in ({"width": 24}, {"width": 5}):
         whole = _features(t, **kw)
         early = _features(t.where(F.col("step") <= cut), **kw)
         assert len(early) > 0 and len(early) < len(whole)
