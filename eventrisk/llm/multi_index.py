@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventrisk.llm.graph import stored
+from eventrisk.operators.graph import stored
 from eventrisk.sources.tables import read_table
 
 SAMPLE = 16_384  # distinct vectors that centroids and the share to search are fitted on

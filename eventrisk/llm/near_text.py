@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrisk.llm.graph import components, stored
+from eventrisk.operators.graph import components, stored
 from eventrisk.llm.words import hashes_of, slices, window_hashes, words_of
 from eventrisk.sources.tables import read_table
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventrisk.llm.graph import components, stored
+from eventrisk.operators.graph import components, stored
 from eventrisk.sources.tables import read_table
 
 _TILE = 2048  # vectors

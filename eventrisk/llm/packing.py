@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrisk.llm.bpe import PATTERN, read_ranks
-from eventrisk.llm.graph import stored
+from eventrisk.operators.graph import stored
 from eventrisk.sources.tables import read_table
 
 _END_OF_TEXT = "<|endoftext|>"

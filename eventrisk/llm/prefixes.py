@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventrisk.llm.graph import stored
+from eventrisk.operators.graph import stored
 from eventrisk.llm.turns import block_of, joined_digests, reference, running_sums
 
 PRIME = (1 << 31) - 1

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventrisk.llm.graph import components, stored
+from eventrisk.operators.graph import components, stored
 
 _MARKS = r"^[ \t]*(?:>[ \t]*)+"
 _INTRODUCTION = r"(?i)^[ \t]*on .{1,200} wrote:[ \t]*$"

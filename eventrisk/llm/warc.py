@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventrisk.llm.graph import stored
+from eventrisk.operators.graph import stored
 from eventrisk.session import run_dir
 from eventrisk.sources.tables import read_table
 
