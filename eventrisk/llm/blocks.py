@@ -31,6 +31,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -38,6 +39,8 @@ from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 8 << 20
 FAN = 256
+_LEVEL = 1  # of compression
+_RANDOM = 5  # byte planes
 _ASKED = "block int, bucket int, keys binary, vals binary"
 _ANSWERS = "block int, kind int, bucket int, data binary"
 
@@ -92,24 +95,29 @@ def _unpacked(blocks: pa.Table) -> pa.Table | None:
 
 
 def pack_keys(keys: np.ndarray) -> bytes:
-    """Sorted hashes as byte planes of their differences, which the shuffle's compression shrinks."""
-    return np.ascontiguousarray(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T).tobytes()
+    """Sorted hashes as byte planes of their differences: the low ones are as good as random, the high ones compressed."""
+    planes = np.ascontiguousarray(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T)
+    return len(keys).to_bytes(4, "little") + planes[:_RANDOM].tobytes() + zstandard.compress(planes[_RANDOM:].tobytes(), _LEVEL)
 
 
 def unpack_keys(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    high = 4 + int.from_bytes(data[:4], "little") * _RANDOM
+    planes = np.frombuffer(data[4:high] + zstandard.decompress(data[high:]), np.uint8).reshape(8, -1)
     return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
 
 def pack_values(values: np.ndarray) -> bytes:
-    """Values as byte planes after their width: small numbers leave planes of zeros that compress to nothing."""
+    """Values as compressed byte planes after their width; small numbers leave planes of zeros."""
     width = values.dtype.itemsize
-    return bytes([width]) + np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, width).T).tobytes()
+    planes = np.ascontiguousarray(np.ascontiguousarray(values).view(np.uint8).reshape(-1, width).T)
+    return bytes([width]) + zstandard.compress(planes.tobytes(), _LEVEL)
 
 
 def unpack_values(data: bytes) -> bytes:
-    """The bytes of the packed values in their usual order."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1).T).tobytes()
+    """The bytes of the packed values in their usual order; after a width of 0 they follow as they are."""
+    if not data[0]:
+        return data[1:]
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1).T).tobytes()
 
 
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -200,7 +200,7 @@ def score_texts(docs: DataFrame, folds: int = 7, fold: int = 2) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("block"),
         F.lit(_STATS).alias("kind"),
         F.lit(0).alias("bucket"),
-        F.concat(F.lit("\x01"), F.to_json(F.array(*figures.columns))).cast("binary").alias("data"),  # packed values of one byte
+        F.concat(F.lit("\x00"), F.to_json(F.array(*figures.columns))).cast("binary").alias("data"),  # bytes as they are
     )
     counts = answer(asked, _merged_counts, _total, _COUNTS, np.int64).unionAll(stats)
     sums = gathered(ask(blocks, send_sums, counts), _merged_sums, _SUMS, count)
