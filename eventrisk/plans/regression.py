@@ -3,8 +3,7 @@
 Least squares and gradient descent need only second moments of the data, so
 each is one aggregation over the table followed by arithmetic on a handful of
 numbers; every descent epoch follows exactly from those moments.  The network
-needs real passes: each epoch sums per-partition gradients over the cached
-inputs and updates the (small) weights on the driver.
+needs real passes: each epoch sums gradients over the cached inputs.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventrisk.operators.encode import zscore
+from eventrisk.operators.regressor import Network, fit_regressor
 from eventrisk.sources.tables import read_table
 
 
@@ -211,96 +212,15 @@ def mlp_regressor(
 ) -> DataFrame:
     """Full-batch regression network for extended price on quantity and discount.
 
-    ReLU or leaky ReLU (slope 0.01), He initialisation, optional residual
-    blocks ``h + act(W h + b)`` between equal-width layers, element-wise
-    gradient clipping at 1.  Inputs and target are standardised with their
-    means and population deviations.  Each epoch is one Spark job: every
-    partition returns its gradient sums (a few hundred numbers) and the driver
-    applies the update.  Returns one row per epoch: training MSE (in
-    standardised units, before the step) and the number of live hidden units
-    (units that are positive for at least one row).
+    ReLU or leaky ReLU (slope 0.01), optionally in residual blocks with layer normalisation.  Inputs and target
+    are standardised with their means and population deviations.  Returns one row per epoch: training MSE (in
+    standardised units, before the step) and the number of live hidden units.
     """
     cols = ["l_quantity", "l_discount", "l_extendedprice"]
     li = read_table(spark, data_dir, "lineitem").select(*cols).dropna()
     st = li.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]).first()
-    z = li.select(*[((F.col(c) - F.lit(st[f"m_{c}"])) / F.lit(st[f"s_{c}"] or 1.0)).alias(c) for c in cols]).cache()
-    rng = np.random.default_rng(seed)
-    sizes = [2, *hidden, 1]
-    weights = [(rng.normal(0, math.sqrt(2.0 / sizes[i]), (sizes[i], sizes[i + 1])), np.zeros(sizes[i + 1])) for i in range(len(sizes) - 1)]
-    slope = 0.01 if activation == "leaky_relu" else 0.0
-    history = []
-    for epoch in range(1, epochs + 1):
-        packed = [(w.tolist(), b.tolist()) for w, b in weights]
-        grads_fn = _gradient_pass(packed, slope, residual)
-        parts = z.mapInPandas(grads_fn, "g array<double>, n bigint, sse double, live array<int>").collect()
-        n = sum(p["n"] for p in parts)
-        if n == 0:
-            break
-        total = np.sum([np.array(p["g"]) for p in parts], axis=0) / n
-        live = np.max([np.array(p["live"]) for p in parts], axis=0) if parts else np.array([])
-        history.append((epoch, sum(p["sse"] for p in parts) / n, int(live.sum())))
-        offset, new = 0, []
-        for w, b in weights:
-            gw = total[offset: offset + w.size].reshape(w.shape)
-            offset += w.size
-            gb = total[offset: offset + b.size]
-            offset += b.size
-            new.append((w - lr * np.clip(gw, -1, 1), b - lr * np.clip(gb, -1, 1)))
-        weights = new
+    z = li.select(*[zscore(c, st[f"m_{c}"], st[f"s_{c}"]).alias(c) for c in cols]).cache()
+    net = Network(2, tuple(hidden), 0.01 if activation == "leaky_relu" else 0.0, residual)
+    _, history = fit_regressor(z, cols[:2], cols[2], net, epochs, lr, seed)
     z.unpersist()
     return spark.createDataFrame(history, "epoch int, loss double, live_units int")
-
-
-def _gradient_pass(packed, slope: float, residual: bool):
-    """The per-partition forward and backward pass of ``mlp_regressor`` (sum of squared-error gradients)."""
-
-    def run(batches):
-        import numpy as np
-
-        ws = [(np.array(w), np.array(b)) for w, b in packed]
-        n, sse = 0, 0.0
-        widths = [w.shape[1] for w, _ in ws[:-1]]
-        live = np.zeros(sum(widths), dtype=int)
-        gws = [np.zeros_like(w) for w, _ in ws]
-        gbs = [np.zeros_like(b) for _, b in ws]
-        for pdf in batches:
-            x = pdf[["l_quantity", "l_discount"]].to_numpy(dtype=float)
-            y = pdf["l_extendedprice"].to_numpy(dtype=float)[:, None]
-            if len(x) == 0:
-                continue
-            hs, pre = [x], []
-            for i, (w, b) in enumerate(ws):
-                zlin = hs[-1] @ w + b
-                pre.append(zlin)
-                if i == len(ws) - 1:
-                    hs.append(zlin)
-                else:
-                    act = np.where(zlin > 0, zlin, slope * zlin)
-                    if residual and i > 0 and w.shape[0] == w.shape[1]:
-                        act = hs[-1] + act
-                    hs.append(act)
-            err = hs[-1] - y
-            sse += float((err ** 2).sum())
-            n += len(x)
-            off = 0
-            for i in range(len(ws) - 1):
-                live[off: off + widths[i]] |= (pre[i] > 0).any(axis=0)
-                off += widths[i]
-            delta = 2 * err
-            for i in range(len(ws) - 1, -1, -1):
-                w, _ = ws[i]
-                gws[i] += hs[i].T @ delta
-                gbs[i] += delta.sum(axis=0)
-                if i > 0:
-                    back = delta @ w.T
-                    dact = np.where(pre[i - 1] > 0, 1.0, slope)
-                    if residual and i - 1 > 0 and ws[i - 1][0].shape[0] == ws[i - 1][0].shape[1]:
-                        delta = back + back * dact
-                    else:
-                        delta = back * dact
-        flat = np.concatenate([np.concatenate([gw.ravel(), gb.ravel()]) for gw, gb in zip(gws, gbs)])
-        import pandas as pd
-
-        yield pd.DataFrame({"g": [flat.tolist()], "n": [n], "sse": [sse], "live": [live.tolist()]})
-
-    return run

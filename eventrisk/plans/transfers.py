@@ -10,6 +10,7 @@ blocked scan of ``velocity_features`` and ``context_features``.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -288,27 +289,20 @@ SELECT channel, min(v) AS min, max(v) AS max, avg(v) AS mean, stddev_pop(v) AS s
 
 
 def table_profile(spark: SparkSession, data_dir: str, table: str = "transfers") -> DataFrame:
-    """Row count and, per column, type, nulls, distinct non-null values and min and max as exact text."""
+    """Row count and, per column, type, nulls, distinct non-null values and min and max as exact text.
+
+    Each column is grouped by its own values, so each is read once and only its distinct values are shuffled.
+    """
     df = read_table(spark, data_dir, table)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
+    profiles = []
     for c in df.columns:
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"_null_{c}"),
-            F.count_distinct(F.col(c)).alias(f"_dist_{c}"),
-            F.min(c).cast("string").alias(f"_min_{c}"),
-            F.max(c).cast("string").alias(f"_max_{c}"),
-        ]
-    wide = df.agg(*aggs)
-    structs = [
-        F.struct(
+        values = df.groupBy(F.col(c).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+        profiles.append(values.agg(
             F.lit(c).alias("column"), F.lit(df.schema[c].dataType.simpleString()).alias("data_type"),
-            F.col("_rows").cast("bigint").alias("rows"), F.col(f"_null_{c}").cast("bigint").alias("nulls"),
-            F.col(f"_dist_{c}").cast("bigint").alias("distinct"), F.col(f"_min_{c}").alias("min_value"),
-            F.col(f"_max_{c}").alias("max_value"),
-        )
-        for c in df.columns
-    ]
-    return wide.select(F.inline(F.array(*structs)))
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("v").alias("distinct"), F.min("v").cast("string").alias("min_value"), F.max("v").cast("string").alias("max_value"),
+        ))
+    return reduce(DataFrame.unionAll, profiles)
 
 
 def type_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
