@@ -1,67 +1,49 @@
 """Burst and step-up alerts on a stream of card events.
 
-Event time is the event timestamp; rows are released per customer once the
-watermark has passed them, in (timestamp, event_id) order, and all rows of
-one instant are released together.  State per customer: the timestamps of
-released events within the trailing window (bounded by the customer's rate),
-the last two released events, and the rows not yet released.
+Event time is the event timestamp; rows are released per customer, a minute at
+a time, once the watermark has passed that minute, and handled in (timestamp,
+event_id) order.  State per customer: the times of released events within the
+trailing window, the last two released events, and the rows not yet released.
 """
 
 from __future__ import annotations
 
-import json
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from eventrisk.functions import epoch_micros, is_blank, trimmed
 from eventrisk.session import run_dir
 from eventrisk.sources.tables import SCHEMAS, table_path
+from eventrisk.streaming.ordered import InTimeOrder, in_time_order
 from eventrisk.streaming.runner import run_stream
 
 SENTINEL_KEY = "\u0000end-of-input"
-OUTPUT_SCHEMA = "event_id long, clienteID string, timestamp timestamp_ntz, recent long, burst boolean, challenge boolean"
-STATE_SCHEMA = "tail string, last2 string, pending string"
-
-
-def _rules_handler(k: int, within_us: int, below: float):
-    def handle(key, pdfs, state):
-        if state.exists:
-            tail, last2, pending = (json.loads(x) for x in state.get)
-        else:
-            tail, last2, pending = [], [], []
-        if not state.hasTimedOut:
-            for pdf in pdfs:
-                for r in zip(pdf["event_id"], pdf["us"], pdf["valor"]):
-                    pending.append([int(r[0]), int(r[1]), None if r[2] is None or r[2] != r[2] else float(r[2])])
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        ready = sorted((r for r in pending if r[1] < wm_us), key=lambda r: (r[1], r[0]))
-        pending = [r for r in pending if r[1] >= wm_us]
-        out = []
-        if ready:
-            times = np.array(sorted(tail + [r[1] for r in ready]), dtype=np.int64)
-            for eid, us, valor in ready:
-                recent = int(np.searchsorted(times, us, "right") - np.searchsorted(times, us - within_us, "left"))
-                challenge = False
-                if len(last2) == 2:
-                    (t2, v2), (t1, v1) = last2
-                    challenge = v1 is not None and v2 is not None and v1 < below and v2 < below and (t1 - t2) < within_us
-                out.append({"event_id": eid, "clienteID": key[0], "us": us, "recent": recent, "burst": recent >= k, "challenge": challenge})
-                last2 = (last2 + [[us, valor]])[-2:]
-            newest = ready[-1][1]
-            tail = [t for t in (tail + [r[1] for r in ready]) if t >= newest - within_us]
-        state.update((json.dumps(tail), json.dumps(last2), json.dumps(pending)))
-        if pending:
-            state.setTimeoutTimestamp(max(min(r[1] for r in pending) // 1000, state.getCurrentWatermarkMs() + 1))
-        if out:
-            df = pd.DataFrame(out)
-            df["timestamp"] = pd.to_datetime(df.pop("us"), unit="us")
-            yield df[["event_id", "clienteID", "timestamp", "recent", "burst", "challenge"]]
-
-    return handle
+ALERT_SCHEMA = "event_id long, clienteID string, us long, recent long, burst boolean, challenge boolean"
+
+
+class CustomerAlerts(InTimeOrder):
+    """Marks events in a burst, and events that follow two small ones in quick succession."""
+
+    past_schema = "times array<long>, last array<struct<us: long, valor: double>>"
+
+    def __init__(self, rows, k: int, within_us: int, below: float):
+        super().__init__(rows)
+        self._k, self._within, self._below = k, within_us, below
+
+    def release(self, key: str, rows: list[Row]) -> Iterator[Row]:
+        times, last = self.past.get() or ([], [])
+        rows = sorted(rows, key=lambda r: (r["us"], r["event_id"]))
+        times = [*times, *(r["us"] for r in rows)]
+        for r in rows:
+            recent = bisect_right(times, r["us"]) - bisect_left(times, r["us"] - self._within)
+            small = len(last) == 2 and all(valor is not None and valor < self._below for _, valor in last)
+            yield Row(event_id=r["event_id"], clienteID=key, us=r["us"], recent=recent, burst=recent >= self._k,
+                      challenge=small and last[1][0] - last[0][0] < self._within)
+            last = [*last, (r["us"], r["valor"])][-2:]
+        self.past.update((times[bisect_left(times, times[-1] - self._within):], [tuple(e) for e in last]))
 
 
 def rules_stream(source: DataFrame, delay: str = "1 hour", k: int = 3, within_seconds: int = 3600, below: float = 10.0) -> DataFrame:
@@ -69,9 +51,11 @@ def rules_stream(source: DataFrame, delay: str = "1 hour", k: int = 3, within_se
     s = source.where(~is_blank("clienteID")).withColumn("clienteID", trimmed("clienteID"))
     s = s.withColumn("us", epoch_micros("timestamp")).withColumn("event_time", F.timestamp_micros("us"))
     s = s.withWatermark("event_time", f"{delay} 1 second").dropDuplicatesWithinWatermark(["event_id"])
-    return s.select("clienteID", "event_id", "us", "valor", "event_time").groupBy("clienteID").applyInPandasWithState(
-        _rules_handler(k, within_seconds * 1_000_000, below), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    s = s.withColumn("due", F.expr("(us div 60000000 + 1) * 60000"))
+    keyed = s.select("clienteID", "event_id", "us", "valor", "due", "event_time")
+    alerts = in_time_order(keyed, "clienteID", CustomerAlerts, ALERT_SCHEMA, k, within_seconds * 1_000_000, below)
+    at = F.expr("timestampadd(MICROSECOND, us, timestamp_ntz'1970-01-01 00:00:00')")
+    return alerts.select("event_id", "clienteID", at.alias("timestamp"), "recent", "burst", "challenge")
 
 
 def _sentinels(spark: SparkSession, times: list[str]) -> DataFrame:

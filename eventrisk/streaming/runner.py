@@ -14,11 +14,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventrisk.sources.artifacts import mark_complete
 
 
+BATCH_BYTES = 64 * 1024**3  # files that one micro-batch takes up
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Starts a query over the files present, its state kept in RocksDB, which also serves timers and state larger than memory."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, ROCKSDB)
+    try:
+        return writer.outputMode("append").trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def drain(query: StreamingQuery) -> dict:
     """Waits for an ``availableNow`` run to finish and sums its progress counters.
 
@@ -42,9 +57,9 @@ def _storage(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files: int = 1) -> DataFrame:
-    """A Parquet file stream over a folder, or over one file of a folder (by name filter)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+def file_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A Parquet file stream over a folder, or over one file of a folder (by name filter), in batches of ``BATCH_BYTES``."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     p, fs = _storage(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
@@ -72,8 +87,7 @@ def run_stream(
     control, checkpoint, target = (os.path.join(out_dir, d) for d in ("control", "checkpoint", table))
     ends[0].limit(0).write.mode("ignore").parquet(control)
     live = results(control)
-    totals = drain(live.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)
-                   .outputMode("append").trigger(availableNow=True).start())
+    totals = drain(start(spark, live.writeStream.format("parquet").option("checkpointLocation", checkpoint).option("path", target)))
     spark.createDataFrame([(totals["input_rows"], totals["dropped_by_watermark"])], "input_rows long, dropped_late long").coalesce(
         1).write.mode("append").json(os.path.join(out_dir, "report"))
 
@@ -87,7 +101,6 @@ def run_stream(
 
     for end in ends:
         end.coalesce(1).write.mode("append").parquet(control)
-        drain(results(control).writeStream.foreachBatch(keep).option("checkpointLocation", str(new)).outputMode("append")
-              .trigger(availableNow=True).start())
+        drain(start(spark, results(control).writeStream.foreachBatch(keep).option("checkpointLocation", str(new))))
     mark_complete(spark, waiting)
     return spark.read.schema(live.schema).parquet(target).unionByName(spark.read.schema(live.schema).parquet(rows))

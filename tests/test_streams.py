@@ -15,13 +15,23 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from pyspark.sql import Row
+from pyspark.sql import types as T
+
 from eventrisk.streaming import dedupe as stream_dedupe
 from eventrisk.streaming import rules as stream_rules
+from eventrisk.streaming import runner
 from eventrisk.streaming import velocity as stream_velocity
+from eventrisk.streaming.ordered import InTimeOrder
 from eventrisk.sources.tables import SCHEMAS
 from tests.tables import write_rows
 
 
+@pytest.fixture(autouse=True)
+def one_file_per_batch(monkeypatch):
+    monkeypatch.setattr(runner, "BATCH_BYTES", 1)
+
+
 def _transfer(tx_id, step, dest, amount, kind="TRANSFER", fraud=0, dest_old=0.0, dest_new=0.0):
     return (tx_id, step, kind, amount, f"C9{tx_id:04d}", amount, 0.0, dest, dest_old, dest_new, fraud, 0)
 
@@ -187,3 +197,54 @@ def test_dedupe_remembers_rows_of_earlier_runs(spark, tmp_path):
     assert sorted(r["Time"] for r in got.collect()) == [0.0, 1.0, 2.0]
     newest = sorted((tmp_path / "run" / "report").iterdir())[-1]
     assert spark.read.json(str(newest)).first()["dropped_repeats"] == 1
+
+
+class _State:
+    """State of one key held in memory, which notes the entries that are read."""
+
+    def __init__(self):
+        self.entries, self.timers, self.read = {}, set(), []
+
+    def getValueState(self, name, schema):
+        return None
+
+    def getMapState(self, name, key, value):
+        return self
+
+    def registerTimer(self, due):
+        self.timers.add(due)
+
+    def containsKey(self, key):
+        return key in self.entries
+
+    def updateValue(self, key, value):
+        self.entries[key] = value
+
+    def getValue(self, key):
+        self.read.append(key)
+        return self.entries.get(key)
+
+    def removeKey(self, key):
+        del self.entries[key]
+
+
+class _Due:
+    def __init__(self, due):
+        self.getExpiryTimeInMs = lambda: due
+
+
+class _Names(InTimeOrder):
+    past_schema = "n int"
+
+    def release(self, key, rows):
+        return [(key, *(name for name, in rows))]
+
+
+def test_waiting_rows_are_read_only_when_they_are_due():
+    state, names = _State(), _Names(T.StructType([T.StructField("name", T.StringType())]))
+    names.init(state)
+    for batch in ([(5, "a"), (9, "b"), (5, "c")], [(5, "d"), (7, "e")]):
+        assert list(names.handleInputRows(("k",), (Row(due=d, name=n) for d, n in batch), None)) == []
+    assert state.timers == {5, 7, 9} and state.read == []
+    assert list(names.handleExpiredTimer(("k",), None, _Due(5))) == [("k", "a", "c", "d")]
+    assert {due for due, _ in state.read} == {5} and {due for due, _ in state.entries} == {7, 9}
