@@ -147,6 +147,19 @@ def velocity_features(
     return x.select(*df.columns, *[c.alias(k) for k, c in features.items()])
 
 
+def places_in_history(df: DataFrame, spec: EventSpec, order_col: str = "step", width: int = BLOCK_WIDTH) -> DataFrame:
+    """Adds gap and prior_count, as ``velocity_features`` does, and ``entity_rows``, the entity's events before and after.
+
+    For weights of a whole history; as a model's input ``entity_rows`` would leak later events.
+    """
+    x = with_carry(blocks(df, spec, width), spec, [], [], order_col, {"at": F.col(order_col)}, 1)
+    before = F.coalesce(F.lag(order_col).over(block_window(spec)), F.col("_c_last"))
+    return x.select(
+        *df.columns, F.coalesce(F.col(order_col) - before, F.lit(0)).cast("int").alias("gap"),
+        (F.col("_i") + F.col("_c_rows")).cast("int").alias("prior_count"), F.col("_c_all").alias("entity_rows"),
+    )
+
+
 def context_features(df: DataFrame, spec: EventSpec, fields: dict[str, Column], n: int = 13, width: int = BLOCK_WIDTH) -> DataFrame:
     """Adds ``context`` (the previous ``n`` events as structs, oldest first, unpadded) and ``length``.
 

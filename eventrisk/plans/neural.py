@@ -24,10 +24,8 @@ from eventrisk.operators.spec import CARD_SPEC
 from eventrisk.plans.anon import prepared_rows
 from eventrisk.plans.bank import BANK_SPEC, bank_events, last_ten
 from eventrisk.plans.cards import card_events
-from eventrisk.plans.transfers import _context_fields, _context_input
-from eventrisk.operators.history import context_features
+from eventrisk.plans.transfers import CONTEXT_COLUMNS, modelled_transfers, payee_contexts
 from eventrisk.operators.sequences import entity_sequences
-from eventrisk.operators.spec import TRANSFER_SPEC
 from eventrisk.session import run_dir
 from eventrisk.sources.sinks import materialize, write_report
 from eventrisk.sources.tables import ANON_FEATURES, read_table
@@ -255,8 +253,7 @@ def sequence_scoring(
                  F.array_repeat(F.lit(0.0), pad * f)).alias("_x"),
         F.concat(F.array_repeat(F.lit(1), F.col("length")), F.array_repeat(F.lit(0), pad)).alias("_m"))
     out.append(_score_sequences(card, "k", "card", f, 64, w, heads))
-    base = _context_input(spark, data_dir)
-    ctx = context_features(base, TRANSFER_SPEC, _context_fields(), 13)
+    ctx = payee_contexts(modelled_transfers(spark, data_dir, CONTEXT_COLUMNS), 13)
     pad = F.lit(13) - F.col("length")
     tr = ctx.select(
         F.col("tx_id").cast("string").alias("k"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventrisk.functions import ratio_or_null, ratio_or_zero
 from eventrisk.operators.clean import dedupe_report, dedupe_rows
-from eventrisk.operators.history import context_features, velocity_features
+from eventrisk.operators.history import context_features, places_in_history, velocity_features
 from eventrisk.operators.spec import TRANSFER_SPEC
 from eventrisk.operators.split import split_entities
 from eventrisk.session import run_dir
@@ -174,12 +174,6 @@ FROM f GROUP BY nameDest
 CONTEXT_COLUMNS = ["step", "type", "amount", "nameDest", "oldbalanceDest", "newbalanceDest", "isFraud"]
 
 
-def _context_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Modelled rows with velocity features, carrying only what the context windows read."""
-    t = modelled_transfers(spark, data_dir, CONTEXT_COLUMNS)
-    return velocity_features(t, TRANSFER_SPEC, n=6, limit=LIMIT)
-
-
 def _context_fields() -> dict:
     codes = F.array(*[F.lit(c) for c in TYPE_CODES])
     return {
@@ -191,6 +185,20 @@ def _context_fields() -> dict:
     }
 
 
+def payee_contexts(t: DataFrame, n: int) -> DataFrame:
+    """Modelled rows after a payee's first, with ``context`` (the payee's ``n`` rows before, oldest first) and ``length``.
+
+    One row more than needed is looked up, so that the oldest one's gap follows from it.
+    """
+    looked_up = context_features(t, TRANSFER_SPEC, _context_fields() | {"gap": F.col("step")}, n + 1)
+
+    def with_gap(row, i):
+        return row.withField("gap", F.coalesce(row["gap"] - F.get("context", i - 1)["gap"], F.lit(0)).cast("int"))
+
+    last = F.slice(F.transform("context", with_gap), F.greatest(F.size("context") - n + 1, F.lit(1)), n)
+    return looked_up.withColumn("context", last).withColumn("length", F.size("context").cast("int"))
+
+
 def transfer_context_windows(spark: SparkSession, data_dir: str, n: int = 13, out_dir: str | None = None) -> DataFrame:
     """For each modelled row after a payee's first: the payee's previous ``n`` rows, the row's label and split.
 
@@ -199,15 +207,14 @@ def transfer_context_windows(spark: SparkSession, data_dir: str, n: int = 13, ou
     gap and both balances (sample deviation, zero as 1).
     """
     out_dir = out_dir or run_dir(spark, "transfer_context_windows")
-    base = _context_input(spark, data_dir)
-    ctx = context_features(base, TRANSFER_SPEC, _context_fields(), n)
-    ctx = split_entities(ctx, "nameDest", population=base)
+    t = modelled_transfers(spark, data_dir, CONTEXT_COLUMNS)
+    ctx = split_entities(payee_contexts(t, n), "nameDest", population=t)
     table = ctx.select(
         "tx_id", F.col("nameDest").alias("name_dest"), "context", "length", F.col("isFraud").cast("tinyint").alias("label"), "split"
     )
     path = write_partitioned(table, os.path.join(out_dir, "windows"))
     parts = [read_split(spark, path, s) for s in ("train", "val", "test")]
-    train_rows = split_entities(base, "nameDest").where(F.col("split") == "train").select(
+    train_rows = split_entities(places_in_history(t, TRANSFER_SPEC), "nameDest", population=t).where(F.col("split") == "train").select(
         "amount", "gap", F.col("oldbalanceDest").alias("old_balance"), F.col("newbalanceDest").alias("new_balance")
     )
     write_report(training_statistics(train_rows, ["amount", "gap", "old_balance", "new_balance"], ddof=1),
@@ -241,11 +248,9 @@ def context_channel_stats(spark: SparkSession, data_dir: str, n: int = 13) -> Da
     weighted aggregation over the rows gives the same statistics as one over
     the n-times-larger padded windows.
     """
-    base = _context_input(spark, data_dir)
-    counts = base.groupBy("nameDest").agg(F.count(F.lit(1)).alias("_c"))
-    x = base.join(counts, "nameDest")
-    mult = F.least(F.lit(n), F.col("_c") - 1 - F.col("prior_count")).cast("double")
-    j_max = F.least(F.lit(n - 1), F.col("_c") - 1)
+    x = places_in_history(modelled_transfers(spark, data_dir, CONTEXT_COLUMNS), TRANSFER_SPEC)
+    mult = F.least(F.lit(n), F.col("entity_rows") - 1 - F.col("prior_count")).cast("double")
+    j_max = F.least(F.lit(n - 1), F.col("entity_rows") - 1)
     # sum_{j=1}^{m} (n - j) = m*n - m(m+1)/2, counted once per payee (on its first row)
     pad = F.when(F.col("prior_count") == 0, j_max * n - j_max * (j_max + 1) / 2).otherwise(F.lit(0)).cast("double")
     fields = _context_fields()
