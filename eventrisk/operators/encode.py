@@ -1,4 +1,4 @@
-"""Encoders and scalers: fixed and fitted vocabularies, one-hot columns, z-scores.
+"""Encoders and scalers: fixed and fitted vocabularies, z-scores.
 
 A vocabulary is small fitted state.  It is collected only after its size is
 checked, then applied as a map literal inside the expression engine, so
@@ -45,12 +45,6 @@ def index_fitted(c: str | Column, vocab: list[str], start: int = 1, unknown: int
     return index_fixed(c, {v: i + start for i, v in enumerate(vocab)}, unknown)
 
 
-def one_hot(c: str | Column, vocab: list[str], prefix: str) -> list[Column]:
-    """One 0/1 column per category, none dropped."""
-    c = F.col(c) if isinstance(c, str) else c
-    return [c.eqNullSafe(v).cast("double").alias(f"{prefix}_{v}") for v in vocab]
-
-
 def zscore(c: str | Column, mean: float | None, std: float | None) -> Column:
     """(x - mean) / std with a zero or missing deviation taken as 1."""
     c = F.col(c) if isinstance(c, str) else c

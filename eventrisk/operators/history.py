@@ -19,12 +19,6 @@ from eventrisk.operators.spec import EventSpec
 UNBOUNDED = Window.unboundedPreceding
 
 
-def event_gap(df: DataFrame, spec: EventSpec, order_col: str, fill: int = 0, name: str = "gap") -> DataFrame:
-    """Order value minus the entity's previous one; ``fill`` for the first event."""
-    prev = F.lag(order_col).over(spec.window())
-    return df.withColumn(name, F.coalesce(F.col(order_col) - prev, F.lit(fill)))
-
-
 def velocity_columns(spec: EventSpec, n: int = 6, limit: float = 10000.0, order_col: str = "step") -> dict[str, Column]:
     """Velocity features of each event against the entity's earlier events.
 
