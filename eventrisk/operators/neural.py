@@ -10,11 +10,21 @@ batch ever holds more than one partition's sequences.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 
 LN_EPS = 1e-5
+SLICE_ROWS = 256
+
+
+def sliced(batches: Iterable[pd.DataFrame], rows: int = SLICE_ROWS) -> Iterator[pd.DataFrame]:
+    """The batches in slices of at most ``rows`` rows, since attention takes memory for each pair of a row's positions."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start : start + rows]
 
 
 def seeded_weights(shapes: dict[str, tuple[int, ...]], seed: int = 42, scale: str = "xavier") -> dict[str, np.ndarray]:

@@ -210,9 +210,7 @@ def _score_sequences(df: DataFrame, key: str, source: str, f: int, length: int,
     """Scores rows holding ``_x`` (flattened [length, f] values) and ``_m`` (length mask values)."""
 
     def run(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
+        for pdf in N.sliced(batches):
             x = np.stack(pdf["_x"].to_numpy()).reshape(len(pdf), length, f)
             m = np.stack(pdf["_m"].to_numpy()).astype(bool)
             logit, pooled, _ = N.encode_sequences(x, m, w, heads)
