@@ -79,7 +79,8 @@ SELECT customerID, total_charges, coalesce(total_charges, med) AS total_charges_
 
 def churn_snapshot_models(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Logistic regression, random forest and boosted trees on the snapshot; test metrics per model."""
-    s = snapshot_split(spark, data_dir, seed).where(F.col("churn").isNotNull())
+    stored = snapshot_split(spark, data_dir, seed).where(F.col("churn").isNotNull()).cache()
+    s, folder = stored, run_dir(spark, "churn_snapshot_models")
     train = s.where(F.col("split") == "train")
     median = exact_median(train, "total_charges")
     s = s.withColumn("total_charges_filled", F.coalesce(F.col("total_charges"), F.lit(median).cast("double")))
@@ -91,7 +92,7 @@ def churn_snapshot_models(spark: SparkSession, data_dir: str, seed: int = 42) ->
     for c in SNAPSHOT_CATEGORIES:
         vocab = sorted_vocabulary(train, c)
         cols[f"i_{c}"] = index_fitted(c, vocab, start=0, unknown=len(vocab)).cast("double")
-    x = s.withColumns(cols).withColumn("label_d", F.col("churn").cast("double")).cache()
+    x = s.withColumns(cols).withColumn("label_d", F.col("churn").cast("double"))
     feats = list(cols)
     learners = {
         "logistic": models.logistic("label_d", max_iter=1000, reg=1.0 / max(1, train.count())),
@@ -101,12 +102,11 @@ def churn_snapshot_models(spark: SparkSession, data_dir: str, seed: int = 42) ->
     rows = None
     for name, est in learners.items():
         m = models.fit_pipeline(x.where(F.col("split") == "train"), feats, est)
-        scored = models.score(m, x.where(F.col("split") == "test")).withColumn("model", F.lit(name))
+        scored = models.score(m, x.where(F.col("split") == "test")).select("customerID", "churn", "score", F.lit(name).alias("model"))
         rows = scored if rows is None else rows.unionByName(scored)
-    result = _classifier_metrics(rows, "churn")
-    out = materialize(spark, result, os.path.join(run_dir(spark, "churn_snapshot_models"), "metrics"))
-    x.unpersist()
-    return out
+    rows = materialize(spark, rows, os.path.join(folder, "test_scores"))  # the metrics read the scores several times
+    stored.unpersist()
+    return materialize(spark, _classifier_metrics(rows, "churn"), os.path.join(folder, "metrics"))
 
 
 def _classifier_metrics(scored: DataFrame, label: str) -> DataFrame:
