@@ -257,6 +257,7 @@ def churn_events_models(spark: SparkSession, data_dir: str, seed: int = 42) -> D
         m = models.fit_vectors(data.where(F.col("split") == "train"), vec, models.boosted_trees("label_d", trees=100, depth=4, seed=seed))
         s = models.score_vectors(m, data.where(F.col("split") == "test"), vec).select("cliente_id", "label", "score").withColumn("model", F.lit(name))
         rows = s if rows is None else rows.unionByName(s)
+    rows = materialize(spark, rows, os.path.join(run_dir(spark, "churn_events_models"), "test_scores"))
     res = _classifier_metrics(rows, "label").collect()
     b = next((r["roc_auc"] for r in res if r["model"] == "aggregates"), None)
     final = [(r["model"], r["accuracy"], r["precision"], r["recall"], r["f1"], r["roc_auc"],
