@@ -1,10 +1,9 @@
 """Structured Streaming versions of the history features and rules.
 
-Each stream keeps per-entity state in ``applyInPandasWithState`` with event
-time timeouts.  Rows are buffered per entity and released in event order only
-once the watermark has passed them, so every released row sees exactly the
-history a batch job would give it; rows that arrive behind the watermark are
-dropped by Spark and counted.  Output goes to append-only file tables whose
-commit log, together with the checkpoint, makes a restart resume without lost
-or repeated rows.
+Rows wait in the query's state until the watermark has passed them, so every
+released row sees exactly the history a batch job would give it; rows that arrive
+behind the watermark are dropped by Spark and counted.  Each micro-batch of released
+rows is judged as one table (``runner``).  Its number and its own folder, together
+with the checkpoint, make a restart resume without lost or repeated rows.  Rules that
+no window expresses can handle rows key by key in Python (``ordered``).
 """

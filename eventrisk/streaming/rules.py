@@ -1,61 +1,50 @@
 """Burst and step-up alerts on a stream of card events.
 
-Event time is the event timestamp; rows are released per customer, a minute at
-a time, once the watermark has passed that minute, and handled in (timestamp,
-event_id) order.  State per customer: the times of released events within the
-trailing window, the last two released events, and the rows not yet released.
+Event time is the event timestamp; rows are released once the watermark has passed
+them, and handled in (timestamp, event_id) order by the rules of the batch jobs.  Of each
+customer the events of the trailing window and the last two are kept for later ones.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventrisk.functions import epoch_micros, is_blank, trimmed
+from eventrisk.operators.history import burst_counts, step_up_challenge
+from eventrisk.operators.spec import CARD_SPEC
 from eventrisk.session import run_dir
 from eventrisk.sources.tables import SCHEMAS, table_path
-from eventrisk.streaming.ordered import InTimeOrder, in_time_order
-from eventrisk.streaming.runner import run_stream
+from eventrisk.streaming.runner import once_past, run_stream
 
 SENTINEL_KEY = "\u0000end-of-input"
-ALERT_SCHEMA = "event_id long, clienteID string, us long, recent long, burst boolean, challenge boolean"
+WITHIN_SECONDS = 3600
 
 
-class CustomerAlerts(InTimeOrder):
-    """Marks events in a burst, and events that follow two small ones in quick succession."""
+def released_events(source: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """The events of a card-event stream that have a customer, each once, when the watermark has passed them."""
+    s = source.where(~is_blank("clienteID")).withColumn("clienteID", trimmed("clienteID"))
+    s = s.withColumn("event_time", F.timestamp_micros(epoch_micros("timestamp"))).withWatermark("event_time", f"{delay} 1 second")
+    s = s.select("event_id", "event_time", "clienteID", "timestamp", "valor")
+    return once_past(s, "event_id", "event_time").where(F.col("clienteID") != SENTINEL_KEY)
 
-    past_schema = "times array<long>, last array<struct<us: long, valor: double>>"
 
-    def __init__(self, rows, k: int, within_us: int, below: float):
-        super().__init__(rows)
-        self._k, self._within, self._below = k, within_us, below
+def judged_events(rows: DataFrame, past: DataFrame | None, k: int = 3, below: float = 10.0) -> DataFrame:
+    """Marks released events in a burst, and those that follow two small ones in quick succession."""
+    both = rows.withColumn("_new", F.lit(True))
+    if past is not None:
+        both = both.unionByName(past.select(*rows.columns, F.lit(False).alias("_new")))
+    x = burst_counts(both, CARD_SPEC, "timestamp", WITHIN_SECONDS, k)
+    return x.withColumn("challenge", step_up_challenge(CARD_SPEC, "timestamp", below, WITHIN_SECONDS)).where("_new").drop("_new")
 
-    def release(self, key: str, rows: list[Row]) -> Iterator[Row]:
-        times, last = self.past.get() or ([], [])
-        rows = sorted(rows, key=lambda r: (r["us"], r["event_id"]))
-        times = [*times, *(r["us"] for r in rows)]
-        for r in rows:
-            recent = bisect_right(times, r["us"]) - bisect_left(times, r["us"] - self._within)
-            small = len(last) == 2 and all(valor is not None and valor < self._below for _, valor in last)
-            yield Row(event_id=r["event_id"], clienteID=key, us=r["us"], recent=recent, burst=recent >= self._k,
-                      challenge=small and last[1][0] - last[0][0] < self._within)
-            last = [*last, (r["us"], r["valor"])][-2:]
-        self.past.update((times[bisect_left(times, times[-1] - self._within):], [tuple(e) for e in last]))
 
-
-def rules_stream(source: DataFrame, delay: str = "1 hour", k: int = 3, within_seconds: int = 3600, below: float = 10.0) -> DataFrame:
-    """Burst and step-up alerts of a card-event stream (blank keys dropped, repeated events once)."""
-    s = source.where(~is_blank("clienteID")).withColumn("clienteID", trimmed("clienteID"))
-    s = s.withColumn("us", epoch_micros("timestamp")).withColumn("event_time", F.timestamp_micros("us"))
-    s = s.withWatermark("event_time", f"{delay} 1 second").dropDuplicatesWithinWatermark(["event_id"])
-    s = s.withColumn("due", F.expr("(us div 60000000 + 1) * 60000"))
-    keyed = s.select("clienteID", "event_id", "us", "valor", "due", "event_time")
-    alerts = in_time_order(keyed, "clienteID", CustomerAlerts, ALERT_SCHEMA, k, within_seconds * 1_000_000, below)
-    at = F.expr("timestampadd(MICROSECOND, us, timestamp_ntz'1970-01-01 00:00:00')")
-    return alerts.select("event_id", "clienteID", at.alias("timestamp"), "recent", "burst", "challenge")
+def last_events(judged: DataFrame) -> DataFrame:
+    """What later events need of each customer: the last two events and those of the trailing window."""
+    newest_first = Window.partitionBy("clienteID").orderBy(*[F.col(c).desc() for c in CARD_SPEC.order])
+    at = epoch_micros("timestamp")
+    age = F.first(at).over(newest_first) - at
+    x = judged.withColumn("_near", (F.row_number().over(newest_first) <= 2) | (age <= WITHIN_SECONDS * 1_000_000))
+    return x.where("_near").drop("_near")
 
 
 def _sentinels(spark: SparkSession, times: list[str]) -> DataFrame:
@@ -69,8 +58,7 @@ def stream_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Burst and step-up alerts on card events as they arrive, late events dropped and counted."""
     out_dir = out_dir or run_dir(spark, "stream_rules")
 
-    def alerts(source: DataFrame) -> DataFrame:
-        return rules_stream(source).where(F.col("clienteID") != SENTINEL_KEY)
-
     ends = [_sentinels(spark, [t]) for t in ("2200-01-01 00:00:00", "2200-01-02 00:00:00")]
-    return run_stream(spark, table_path(data_dir, "card_events"), SCHEMAS["card_events"], alerts, ends, out_dir, "alerts")
+    alerts = run_stream(spark, table_path(data_dir, "card_events"), SCHEMAS["card_events"], released_events, judged_events,
+                        last_events, ends, out_dir, "alerts")
+    return alerts.select("event_id", "clienteID", "timestamp", "recent", "burst", "challenge")

@@ -157,6 +157,19 @@ def test_stream_rules_match_a_replay_by_hand(spark, tmp_path):
         assert row["clienteID"] == usable[event_id][1].strip() and row["timestamp"] == usable[event_id][2]
 
 
+def test_a_repeated_batch_of_alerts_is_left_as_it_is(spark, tmp_path):
+    t0 = datetime(2024, 3, 5, 12, 0, 0)
+    rows = [_card(i, "CL1", t0 + timedelta(minutes=25 * i), 4.0) for i in range(1, 9)]
+    batches = [spark.createDataFrame(rows[k : k + 2], SCHEMAS["card_events"]) for k in range(0, 8, 2)]
+    alerts = runner.Judged(spark, str(tmp_path / "alerts"), stream_rules.judged_events, stream_rules.last_events)
+    for number in (0, 1, 1, 2, 3, 3):
+        alerts.add(batches[number], number)
+    assert len(alerts.folders()) == 4
+    got = spark.read.parquet(*[f"{d}/results" for d in alerts.folders()]).collect()
+    assert len(got) == len(rows)
+    assert {r["event_id"]: {c: r[c] for c in ("recent", "burst", "challenge")} for r in got} == _rules_by_hand(rows)
+
+
 def test_stream_dedupe_keeps_each_distinct_row_once(spark, tmp_path):
     def row(t, amount, cls=0):
         return (float(t), *[float(i % 3) for i in range(28)], amount, cls)
