@@ -103,6 +103,19 @@ def test_stream_velocity_matches_a_replay_by_hand(spark, tmp_path):
     assert report["dropped_late"] >= len(modelled) - len(got)
 
 
+def test_payee_history_goes_on_over_many_batches(spark, tmp_path):
+    rows = [_transfer(i, i // 3, "C0000000001", 100.0 * (i % 7 + 1)) for i in range(24)] + [_transfer(99, 5, "C0000000002", 9.0)]
+    features = runner.Judged(spark, str(tmp_path / "features"), stream_velocity.judged_transfers, stream_velocity.last_transfers)
+    for number in range(4):
+        batch = [r for r in rows if r[1] // 2 == number]
+        features.add(spark.createDataFrame(batch, SCHEMAS["transfers"]).drop("isFlaggedFraud"), number)
+    got = spark.read.parquet(*[f"{d}/results" for d in features.folders()]).collect()
+    expected = _velocity_by_hand(rows)
+    assert sorted(r["tx_id"] for r in got) == sorted(expected)
+    for r in got:
+        assert all(r[c] == pytest.approx(v) for c, v in expected[r["tx_id"]].items()), r
+
+
 def _card(event_id, client, ts, valor, fraud=0):
     return (event_id, client, ts, "compra", "loja", valor, 1000.0, 1000.0 - valor, fraud)
 
