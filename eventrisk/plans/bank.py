@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import math
 import os
+from functools import partial
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,6 +189,11 @@ FROM l, range(10) p(position)
 AGGREGATE_FEATURES = ["events", "pwd_changes", "declines", "foreign", "unknown_device", "night", "mean_valor", "max_valor", "mean_hora"]
 
 
+def number(value: F.Column) -> F.Column:
+    """A vector's element: NaN where the value is missing."""
+    return F.coalesce(value.cast("double"), F.lit(float("nan")))
+
+
 def bank_sequence_vs_aggregate(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = 42) -> DataFrame:
     """A classifier on each customer's last 10 tokens against boosted trees on aggregates, on the same test customers.
 
@@ -197,28 +204,23 @@ def bank_sequence_vs_aggregate(spark: SparkSession, data_dir: str, out_dir: str
     """
     out_dir = out_dir or run_dir(spark, "bank_sequence_vs_aggregate")
     seqs = last_ten(spark, data_dir)
-    flat_cols = []
-    flat = seqs
-    for i in range(10):
-        for f in ("tipo", "pais", "device", "amount", "hour"):
-            name = f"t{i}_{f}"
-            flat = flat.withColumn(name, F.col("tokens")[i][f].cast("double"))
-            flat_cols.append(name)
-        flat = flat.withColumn(f"m{i}", F.col("mask")[i].cast("double"))
-        flat_cols.append(f"m{i}")
+    fields = ("tipo", "pais", "device", "amount", "hour")
+    slots = F.zip_with("tokens", "mask", lambda t, m: F.array(*[number(t[f]) for f in fields], number(m)))
+    flat = seqs.select("cliente_id", "label", F.flatten(slots).alias("sequence"))
     agg = customer_features(bank_events(spark, data_dir))
     splits = split_keys(agg.select("cliente_id", "label"), ["cliente_id"], seed=seed, strata=["label"]).select("cliente_id", "split")
-    data = flat.drop("tokens", "mask").join(agg.drop("label"), "cliente_id").join(splits, "cliente_id")
+    agg = agg.select("cliente_id", F.array(*[number(F.col(c)) for c in AGGREGATE_FEATURES]).alias("aggregate"))
+    data = flat.join(agg, "cliente_id").join(splits, "cliente_id")
     data = data.withColumn("label_d", F.col("label").cast("double")).cache()
     train = data.where(F.col("split") == "train")
     w = models.ratio_weight(train, "label")
     train = train.withColumn("weight", models.positive_weight_column("label", w))
-    seq_model = models.fit_pipeline(train, flat_cols, models.boosted_trees("label_d", trees=100, depth=4, rate=0.1, weight="weight", seed=seed))
-    agg_model = models.fit_pipeline(train, AGGREGATE_FEATURES, models.boosted_trees("label_d", trees=100, depth=4, rate=0.1, weight="weight", seed=seed))
+    names = ("sequence", "aggregate")
+    learner = models.boosted_trees("label_d", trees=100, depth=4, rate=0.1, weight="weight", seed=seed)
+    fitted = models.side_by_side([partial(models.fit_vectors, train, array_to_vector(name), learner) for name in names])
     scored = None
-    for name, model in (("sequence", seq_model), ("aggregate", agg_model)):
-        s = models.score(model, data.select("cliente_id", "split", "label", *flat_cols, *AGGREGATE_FEATURES, "label_d")).select(
-            "cliente_id", "split", "label", F.lit(name).alias("model"), "score")
+    for name, model in zip(names, fitted):
+        s = models.score_vectors(model, data, array_to_vector(name)).select("cliente_id", "split", "label", F.lit(name).alias("model"), "score")
         scored = s if scored is None else scored.unionByName(s)
     scored = scored.cache()
     mids = M.midpoint_threshold(scored.where(F.col("split") == "val"), ["model"]).select("model", F.coalesce("threshold", F.lit(0.5)).alias("t"))
