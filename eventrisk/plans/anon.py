@@ -8,6 +8,7 @@ output, and seeds the hash-ranked splits, folds and samples.
 from __future__ import annotations
 
 import os
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
@@ -372,14 +373,13 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5, seed
         "random_forest": lambda: models.random_forest("label", trees=30, depth=6, seed=seed),
         "boosted_trees": lambda: models.boosted_trees("label", trees=30, depth=4, rate=0.1, seed=seed),
     }
-    results = []
-    for name, make in learners.items():
-        for k in range(folds):
-            train, test = f.where(F.col("fold") != k), f.where(F.col("fold") == k)
-            model = models.fit_pipeline(train, FEATURES, make())
-            scored = models.score(model, test).withColumn("grp", F.lit(k))
-            auc = M.curve_areas(scored, ["grp"], "score", "Class").first()["roc_auc"]
-            results.append((name, k, auc))
+
+    def held_out_area(name: str, k: int) -> tuple[str, int, float]:
+        model = models.fit_pipeline(f.where(F.col("fold") != k), FEATURES, learners[name]())
+        scored = models.score(model, f.where(F.col("fold") == k)).withColumn("grp", F.lit(k))
+        return name, k, M.curve_areas(scored, ["grp"], "score", "Class").first()["roc_auc"]
+
+    results = models.side_by_side([partial(held_out_area, name, k) for name in learners for k in range(folds)])
     f.unpersist()
     schema = "learner string, fold int, auc double"
     r = spark.createDataFrame(results, schema)
