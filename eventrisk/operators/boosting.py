@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrisk.operators import metrics
+from eventrisk.operators.models import training_rows
 from eventrisk.operators.neural import sigmoid
 from eventrisk.session import run_dir
 
@@ -91,6 +92,7 @@ def fit_until_no_gain(estimator: GBTClassifier, train: DataFrame, validation: Da
     """
     most = estimator.getMaxIter()
     trees = min(_FIRST_TREES, most)
+    train = training_rows(estimator, train)
     while True:
         model = estimator.copy({estimator.maxIter: trees}).fit(train)
         areas = metrics.curve_areas(scores_by_round(model, validation, label), ["round"])
