@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -55,6 +56,21 @@ def test_the_best_round_is_kept(noisy_rows):
         assert len(fitted.treeWeights) == chosen_round(precisions, patience)[0]
 
 
+def test_few_training_rows_are_fitted_in_one_task(noisy_rows):
+    fitted_on = []
+
+    class Noted(GBTClassifier):
+        """Notes the partitions of what it is fitted to."""
+
+        def fit(self, rows):
+            fitted_on.append(rows.rdd.getNumPartitions())
+            return super().fit(rows)
+
+    estimator = Noted(featuresCol="features", labelCol="label", maxIter=2, maxDepth=2)
+    fit_until_no_gain(estimator, noisy_rows.where("half = 0").repartition(40), noisy_rows.where("half = 1"), "label")
+    assert fitted_on == [1]
+
+
 def test_only_the_last_rows_are_kept(spark):
     rows = spark.createDataFrame([("a", k, k) for k in range(9)] + [("b", 1, 20)], "clienteID string, timestamp int, event_id int")
     kept = last_rows(rows, CARD_SPEC, 3).groupBy("clienteID").agg(F.sort_array(F.collect_list("event_id"))).collect()
