@@ -15,24 +15,24 @@ from eventrisk.operators.history import burst_counts, step_up_challenge
 from eventrisk.operators.spec import CARD_SPEC
 from eventrisk.session import run_dir
 from eventrisk.sources.tables import SCHEMAS, table_path
-from eventrisk.streaming.runner import once_past, run_stream
+from eventrisk.streaming.runner import run_stream
 
-SENTINEL_KEY = "\u0000end-of-input"
 WITHIN_SECONDS = 3600
+LATE_SECONDS = 3600 + 1
 
 
-def released_events(source: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """The events of a card-event stream that have a customer, each once, when the watermark has passed them."""
+def timed_events(source: DataFrame) -> DataFrame:
+    """The events of a card-event stream that have a customer, with their event time."""
     s = source.where(~is_blank("clienteID")).withColumn("clienteID", trimmed("clienteID"))
-    s = s.withColumn("event_time", F.timestamp_micros(epoch_micros("timestamp"))).withWatermark("event_time", f"{delay} 1 second")
-    s = s.select("event_id", "event_time", "clienteID", "timestamp", "valor")
-    return once_past(s, "event_id", "event_time").where(F.col("clienteID") != SENTINEL_KEY)
+    s = s.withColumn("event_time", F.timestamp_micros(epoch_micros("timestamp")))
+    return s.select("event_id", "event_time", "clienteID", "timestamp", "valor")
 
 
 def judged_events(rows: DataFrame, past: DataFrame | None, k: int = 3, below: float = 10.0) -> DataFrame:
     """Marks released events in a burst, and those that follow two small ones in quick succession."""
     both = rows.withColumn("_new", F.lit(True))
     if past is not None:
+        past = past.join(rows.select("clienteID").distinct(), "clienteID", "left_semi")
         both = both.unionByName(past.select(*rows.columns, F.lit(False).alias("_new")))
     x = burst_counts(both, CARD_SPEC, "timestamp", WITHIN_SECONDS, k)
     return x.withColumn("challenge", step_up_challenge(CARD_SPEC, "timestamp", below, WITHIN_SECONDS)).where("_new").drop("_new")
@@ -47,18 +47,9 @@ def last_events(judged: DataFrame) -> DataFrame:
     return x.where("_near").drop("_near")
 
 
-def _sentinels(spark: SparkSession, times: list[str]) -> DataFrame:
-    rows = spark.createDataFrame([(-(i + 1), SENTINEL_KEY, t) for i, t in enumerate(times)], "event_id long, clienteID string, t string")
-    rows = rows.select("event_id", "clienteID", F.to_timestamp_ntz("t").alias("timestamp"), F.lit("x").alias("tipo"), F.lit("x").alias("merchant"),
-                       F.lit(0.0).alias("valor"), F.lit(0.0).alias("saldo_antes"), F.lit(0.0).alias("saldo_depois"), F.lit(0).alias("isFraud"))
-    return rows
-
-
 def stream_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Burst and step-up alerts on card events as they arrive, late events dropped and counted."""
     out_dir = out_dir or run_dir(spark, "stream_rules")
-
-    ends = [_sentinels(spark, [t]) for t in ("2200-01-01 00:00:00", "2200-01-02 00:00:00")]
-    alerts = run_stream(spark, table_path(data_dir, "card_events"), SCHEMAS["card_events"], released_events, judged_events,
-                        last_events, ends, out_dir, "alerts")
+    alerts = run_stream(spark, table_path(data_dir, "card_events"), SCHEMAS["card_events"], timed_events, "event_id", LATE_SECONDS,
+                        judged_events, last_events, out_dir, "alerts")
     return alerts.select("event_id", "clienteID", "timestamp", "recent", "burst", "challenge")

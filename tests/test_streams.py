@@ -16,6 +16,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventrisk.streaming import dedupe as stream_dedupe
@@ -116,6 +117,19 @@ def test_payee_history_goes_on_over_many_batches(spark, tmp_path):
         assert all(r[c] == pytest.approx(v) for c, v in expected[r["tx_id"]].items()), r
 
 
+def test_rows_wait_until_no_earlier_one_can_arrive(spark, tmp_path):
+    def batch(*seconds):
+        return spark.createDataFrame([(s,) for s in seconds], "second long").withColumn("event_time", F.timestamp_seconds("second"))
+
+    settled = runner.Judged(spark, str(tmp_path / "settled"), lambda rows, past: rows, lambda rows: rows)
+    waiting = runner.Waiting(spark, str(tmp_path / "arrivals"), settled, 10)
+    for number, seconds, released, left in ((0, [1, 30], [], [1, 30]), (1, [25], [1], [25, 30]), (2, [60], [1], [25, 30, 60]), (3, [], [1, 25, 30], [60])):
+        for _ in range(2):  # a restart may repeat a batch
+            waiting.add(batch(*seconds) if seconds else batch(0).limit(0), number)
+        results = [r["second"] for d in settled.folders() for r in spark.read.parquet(f"{d}/results").collect()]
+        assert sorted(results) == released and sorted(r["second"] for r in waiting.rows().collect()) == left
+
+
 def _card(event_id, client, ts, valor, fraud=0):
     return (event_id, client, ts, "compra", "loja", valor, 1000.0, 1000.0 - valor, fraud)
 
