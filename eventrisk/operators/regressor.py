@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from eventrisk.operators.neural import LN_EPS, layer_norm
 
+_ROWS = 1024  # rows whose layers fit a core's own cache
+
 
 def layer_norm_gradient(x: np.ndarray, upstream: np.ndarray) -> np.ndarray:
     """What a loss gains per unit of ``x``, given what it gains per unit of ``layer_norm(x)``."""
@@ -50,26 +52,31 @@ class Network:
 
     def gradient(self, layers: list[np.ndarray], x: np.ndarray, y: np.ndarray) -> tuple[list[np.ndarray], float, np.ndarray]:
         """Over all rows: the gradient of the summed squared error, that error, and the rows that each hidden unit is positive for."""
-        first, last = int(self.residual), len(layers) - 1
-        h, seen = x, []
+        first, last, ones = int(self.residual), len(layers) - 1, np.ones(len(x))
+        h, seen, live = x, [], []
         for i, w in enumerate(layers):
             active = first <= i < last
             fed = layer_norm(h) if active and self.residual else h
-            z = fed @ w[:-1] + w[-1]
-            seen.append((h, fed, z))
-            out = np.where(z > 0, z, self.slope * z) if active else z
+            out, gain = fed @ w[:-1], None
+            out += w[-1]
+            if active:
+                gain = (out > 0).astype(float)
+                live.append(ones @ gain)
+                if self.slope:
+                    gain = self.slope + (1 - self.slope) * gain
+                out *= gain
+            seen.append((h, fed, gain))
             h = h + out if active and self.residual else out
         error = h - y[:, None]
         grads, upstream = [], 2 * error
         for i in range(last, -1, -1):
-            h, fed, z = seen[i]
-            active = first <= i < last
-            dz = upstream * np.where(z > 0, 1.0, self.slope) if active else upstream
-            grads.append(np.vstack([fed.T @ dz, dz.sum(axis=0)]))
-            back = dz @ layers[i][:-1].T
-            upstream = upstream + layer_norm_gradient(h, back) if active and self.residual else back
-        live = np.concatenate([(z > 0).sum(axis=0) for _, _, z in seen[first:last]])
-        return grads[::-1], float((error ** 2).sum()), live
+            h, fed, gain = seen[i]
+            dz = upstream if gain is None else upstream * gain
+            grads.append(np.vstack([fed.T @ dz, ones @ dz]))
+            if i:  # nothing learns from the inputs' own gradient
+                back = dz @ layers[i][:-1].T
+                upstream = upstream + layer_norm_gradient(h, back) if gain is not None and self.residual else back
+        return grads[::-1], float((error ** 2).sum()), np.concatenate(live)
 
 
 def summed_gradient(df: DataFrame, features: list[str], target: str, net: Network, layers: list[np.ndarray]) -> tuple[list[np.ndarray], float, np.ndarray, int]:
@@ -78,8 +85,11 @@ def summed_gradient(df: DataFrame, features: list[str], target: str, net: Networ
     def partition_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = 0.0
         for rows in batches:
-            grads, error, live = net.gradient(layers, rows[features].to_numpy(float), rows[target].to_numpy(float))
-            total = total + np.concatenate([*(g.ravel() for g in grads), live, [error, len(rows)]])
+            x, y = rows[features].to_numpy(float), rows[target].to_numpy(float)
+            for start in range(0, len(rows), _ROWS):
+                part = slice(start, start + _ROWS)
+                grads, error, live = net.gradient(layers, x[part], y[part])
+                total = total + np.concatenate([*(g.ravel() for g in grads), live, [error, len(y[part])]])
         if np.ndim(total):
             yield pd.DataFrame({"slot": np.arange(len(total)), "total": total})
 

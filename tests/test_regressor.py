@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from eventrisk.operators.regressor import Network, fit_regressor, summed_gradient
 
 NETWORKS = [Network(2, (5, 3)), Network(2, (4, 4), 0.01), Network(2, (6, 6), 0.0, True), Network(2, (4, 4, 4), 0.01, True)]
@@ -70,3 +72,17 @@ def test_a_table_without_rows_gives_no_epochs(spark):
 def test_residual_blocks_need_one_width():
     with pytest.raises(ValueError):
         Network(2, (4, 5), residual=True)
+
+
+def test_the_network_gets_few_rows_at_a_time(spark):
+    class Noted(Network):
+        """Counts the calls with many rows as its error."""
+
+        def gradient(self, layers, x, y):
+            grads, _, live = super().gradient(layers, x, y)
+            return grads, float(len(x) > 2048), live
+
+    net = Noted(1, (2,))
+    df = spark.range(0, 9000, 1, 1).select(F.col("id").cast("double").alias("x"), F.lit(1.0).alias("y"))
+    _, large_calls, _, rows = summed_gradient(df, ["x"], "y", net, net.initial(1))
+    assert (large_calls, rows) == (0.0, 9000)
