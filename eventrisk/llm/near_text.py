@@ -11,6 +11,9 @@ miss a link between two members that are both unlike the centre.  Buckets whose
 members fall into several components are therefore tried again with ever more
 centres, until each is one component or every member has been a centre.
 Candidates that their signatures can't rule out are confirmed on the full sets.
+
+Texts and signatures are large, and few of them have candidates.  So rows are told
+apart by a small bitmap of the wanted keys before they are shuffled.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventrisk.operators.graph import components, stored
+from eventrisk.operators.sieve import only, sifted
 from eventrisk.llm.words import hashes_of, slices, window_hashes, words_of
 from eventrisk.sources.tables import read_table
 
@@ -88,13 +92,16 @@ def _rarest(listed: DataFrame, percent: int) -> DataFrame:
     If ``percent`` % of the union is common, at most the rest of a set is missing from the other one.  So
     one more than that, in an order that is the same for all sets, must hold a common shingle.  Returns
     ``key``, ``bucket`` (the shingle), its place ``at`` from 0 in that order, and the set's size ``n``.
+    Shingles of one set only come first in the order.  They link nothing, so they are counted and left out.
     """
-    flat = listed.select("key", F.explode("bands").alias("shingle"))
-    counts = flat.groupBy("shingle").count()
-    ranked = flat.join(counts, "shingle").groupBy("key").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("all"))
-    needed = F.size("all") - F.ceil(F.size("all") * percent / 100) + 1
-    few = ranked.select("key", F.size("all").alias("n"), F.posexplode(F.slice("all", 1, needed.cast("int"))))
-    return few.select("key", F.col("col.shingle").alias("bucket"), F.col("pos").alias("at"), "n")
+    flat = listed.select("key", F.size("bands").alias("n"), F.explode("bands").alias("shingle"))
+    counts = stored(flat.groupBy("shingle").count().where("count > 1"), "shared-shingles")
+    common = sifted(flat, "shingle", counts.select("shingle")).where("maybe").join(counts, "shingle")
+    ranked = common.groupBy("key", "n").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("all"))
+    alone = F.col("n") - F.size("all")
+    needed = F.greatest(F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - alone, F.lit(0))
+    few = ranked.select("key", "n", alone.alias("alone"), F.posexplode(F.slice("all", 1, needed.cast("int"))))
+    return stored(few.select("key", F.col("col.shingle").alias("bucket"), (F.col("alone") + F.col("pos")).alias("at"), "n"), "rare-shingles")
 
 
 def _alike(share: float):
@@ -169,7 +176,7 @@ def _grouped(keyed: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """For each row its ``key``, ``n_shingles`` and ``root``, the smallest key of its group (null without words)."""
     kinds = "key struct<id: long, text: long>, n_shingles long, same binary, bytes binary, bands array<long>"
     signed = stored(keyed.mapInArrow(_signed(shingle_words), kinds), "signatures")
-    classes = stored(signed.where("same is not null").groupBy("same").agg(F.min("key").alias("key"), F.min("bytes").alias("bytes"), F.min("bands").alias("bands")), "classes")
+    classes = _classes(signed)
     members = _buckets(classes.select("key", F.explode("bands").alias("bucket")))
     confirm = lambda pairs: _links(keyed, classes, pairs, shingle_words, percent)
     star = members.where("key > centre")
@@ -178,8 +185,8 @@ def _grouped(keyed: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     roots = components(links)
     apart = _rooted(_rooted(star.select(F.col("centre").alias("a"), F.col("key").alias("b")), roots, "a"), roots, "b")
     links = links.unionAll(confirm(apart.where("root_a <> root_b").select("a", "b")))
-    split = _split(members, components(links)).select(F.col("b").alias("key")).distinct()
-    again = keyed.join(split, "key", "left_semi").groupBy("key").agg(F.min("text").alias("text"))
+    split = stored(_split(members, components(links)).select(F.col("b").alias("key")).distinct(), "open-keys")
+    again = only(keyed, "key", split).groupBy("key").agg(F.min("text").alias("text"))
     listed = stored(again.mapInArrow(_listed(shingle_words), "key struct<id: long, text: long>, bands array<long>"), "open-sets")
     members = _buckets(_rarest(listed, percent))
     centres = _FIRST_CENTRES
@@ -204,8 +211,18 @@ def _grouped(keyed: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     return signed.select("key", "n_shingles", "same").join(of_class, "same", "left").select("key", "n_shingles", "root")
 
 
+def _classes(signed: DataFrame) -> DataFrame:
+    """One row, that with the smallest key, for all texts of the same shingles; signatures that occur once stay where they are."""
+    signs = signed.where("same is not null").select("same", "key", "bytes", "bands")
+    told = sifted(signs, "same", stored(signs.groupBy("same").count().where("count > 1").select("same"), "copied"))
+    first = told.where("maybe").groupBy("same").agg(*[F.min(c).alias(c) for c in ("key", "bytes", "bands")])
+    return stored(told.where("not maybe").drop("maybe").unionAll(first), "classes")
+
+
 def _buckets(buckets: DataFrame) -> DataFrame:
     """Adds ``centre`` and ``size`` to the rows ``bucket``, ``key`` of every bucket that several keys share."""
+    shared = stored(buckets.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
+    buckets = sifted(buckets, "bucket", shared).where("maybe").drop("maybe")
     groups = buckets.groupBy("bucket").agg(F.min("key").alias("centre"), F.count("*").alias("size")).where("size > 1")
     return stored(buckets.join(groups, "bucket"), "buckets")
 
@@ -223,14 +240,19 @@ def _rooted(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
     return rows.join(named, column, "left").withColumn(f"root_{column}", F.coalesce(f"root_{column}", column))
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    """Every key in the pairs ``a``, ``b``."""
+    return stored(pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct(), "ends")
+
+
 def _links(keyed: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` whose full sets are alike, written to the shared folder."""
     ends = "a struct<id: long, text: long>, b struct<id: long, text: long>"
-    signs = classes.select("key", "bytes")
-    both = pairs.distinct().join(signs.toDF("a", "bytes_a"), "a").join(signs.toDF("b", "bytes_b"), "b")
+    pairs = stored(pairs.distinct(), "pairs")
+    signs = only(classes.select("key", "bytes"), "key", _ends(pairs))
+    both = pairs.join(signs.toDF("a", "bytes_a"), "a").join(signs.toDF("b", "bytes_b"), "b")
     likely = stored(both.mapInArrow(_alike(percent / 100), ends), "candidates")
-    needed = likely.select(F.col("a").alias("key")).unionAll(likely.select(F.col("b").alias("key"))).distinct()
-    texts = keyed.join(needed, "key", "left_semi").groupBy("key").agg(F.min("text").alias("text"))
+    texts = only(keyed, "key", _ends(likely)).groupBy("key").agg(F.min("text").alias("text"))
     told = likely.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
     return stored(told.select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(size, percent), ends), "links")
 
