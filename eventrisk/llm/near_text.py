@@ -165,11 +165,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     """
     rows = _row_key(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     groups = _grouped(_row_key(docs), shingle_words, percent).where("root is not null")
-    # Only copies are marked, so that texts need no shuffle as long as Spark finds the marks small enough to send.
+    # Only copies are marked, so that the other texts need no shuffle.
     marks = groups.groupBy("key").agg(F.max(F.col("key") != F.col("root")).alias("gone"), F.count("*").alias("times")).where("gone or times > 1")
-    marked = rows.join(stored(marks, "copies"), "key", "left")
+    marks = stored(marks.select("key", "gone"), "copies")
+    told = sifted(rows.select("key", "row"), "key", marks.select("key"))
+    marked = told.where("maybe").select("key", "row").join(marks, "key", "left")
     once = marked.where("not gone").dropDuplicates(["key"])
-    return marked.where("gone is null").unionAll(once).select("row.*")
+    return told.where("not maybe").select("row.*").unionAll(marked.where("gone is null").select("row.*")).unionAll(once.select("row.*"))
 
 
 def _grouped(keyed: DataFrame, shingle_words: int, percent: int) -> DataFrame:
