anon_card_model_scores: take only the read-out token through the last layer

Symptom: scoring card rows spent nearly all its time in Python, about 1 ms a row.
Evidence: the last layer computed queries, attention and the wide step for all 31 tokens, and only the leading one was read out.
Fix: in the last layer only the leading token asks the others and goes on; keys and values still come from all tokens.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1696 -> 832 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 131 -> 60 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9234 -> 2796 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 701 -> 199 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1795 -> 718 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 139 -> 50 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -161,7 +161,11 @@ class FeatureModel(Encoder):
         for k in range(1, self.layers + 1):
             layer = f"layer{k}"
             normed = self.norm(x, f"{layer}.norm1")
-            query, key, value = (self.split(normed, f"{layer}.{name}").transpose(0, 2, 1, 3) for name in ("query", "key", "value"))
+            # Only the leading token is read out, so after the last layer's keys and values the others are no longer needed.
+            asking = 1 if k == self.layers else x.shape[1]
+            x = x[:, :asking]
+            query = self.split(normed[:, :asking], f"{layer}.query").transpose(0, 2, 1, 3)
+            key, value = (self.split(normed, f"{layer}.{name}").transpose(0, 2, 1, 3) for name in ("key", "value"))
             shares = _weighted(query @ key.transpose(0, 1, 3, 2) / math.sqrt(query.shape[-1]))
             x = x + self.map((shares @ value).transpose(0, 2, 1, 3).reshape(x.shape), f"{layer}.out")
             x = x + self.widen(self.norm(x, f"{layer}.norm2"), layer)

@@ -131,3 +131,23 @@ def test_gelu_is_exact():
     x = np.r_[np.linspace(-12, 12, 9001), 0.0]
     assert np.abs(gelu(x) - [v * normal_share(v) for v in x]).max() < 1e-13
     assert np.isnan(gelu(np.array([np.nan]))).all()
+
+
+def test_only_the_read_out_token_passes_the_last_layer():
+    passed = {}
+
+    class Watched(FeatureModel):
+        def widen(self, x: np.ndarray, layer: str) -> np.ndarray:
+            passed[layer] = x.shape[1]
+            return super().widen(x, layer)
+
+    Watched(FEATURE, 3, HEADS).encode(np.ones((5, 3)))
+    assert passed == {"layer1": 4, "layer2": 1}
+
+
+def test_odd_features_spoil_only_their_own_row():
+    rows = np.array([[0.5, -1.0, 2.0], [np.nan, 0.0, 1.0], [np.inf, 0.0, 1.0], [0.5, -1.0, 2.0]])
+    with np.errstate(invalid="ignore"):
+        logit, attention = FeatureModel(FEATURE, 3, HEADS).encode(rows)
+    assert np.isfinite(logit).tolist() == [True, False, False, True]
+    assert logit[0] == pytest.approx(logit[3]) and np.isfinite(attention[[0, 3]]).all() and np.isnan(attention[[1, 2]]).all()
