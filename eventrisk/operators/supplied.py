anon_card_model_scores: score rows in slices that fit a core's cache

Symptom: scoring card rows still spent nearly all its time in Python.
Evidence: 128 rows at once made arrays of 4 MB, and a core has 1 MB of its own cache. With the model run alone in one process, 8 rows at a time took 1,252 microseconds a row and 128 rows 1,867; in fresh processes the gap was smaller and varied.
Fix: the model gets 8 rows at a time; what goes back to Spark still comes in batches of 128 rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1696 -> 832 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 131 -> 60 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9234 -> 2796 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 701 -> 199 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1795 -> 718 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 139 -> 50 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from eventrisk.operators.neural import LN_EPS, gelu, sigmoid, sinusoid_table
 
 _ROWS = 128  # customers or table rows scored at once
+_CACHED_ROWS = 8  # table rows whose layers fit a core's own cache
 
 
 def read_arrays(weights: DataFrame) -> dict[str, np.ndarray]:
@@ -201,7 +202,8 @@ def score_rows(rows: DataFrame, model: FeatureModel, features: list[str], passed
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
                 values = part["_features"].flatten().to_numpy(zero_copy_only=False).astype(float).reshape(part.num_rows, -1)
-                logit, attention = model.encode(values)
+                encoded = [model.encode(values[k : k + _CACHED_ROWS]) for k in range(0, len(values), _CACHED_ROWS)]
+                logit, attention = (np.concatenate(x) for x in zip(*encoded))
                 found = [pa.array(logit), pa.array(sigmoid(logit)), pa.array(list(attention), pa.list_(pa.float64()))]
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in passed_on), *found], [*passed_on, "logit", "score", "attention"])
 

@@ -151,3 +151,16 @@ def test_odd_features_spoil_only_their_own_row():
         logit, attention = FeatureModel(FEATURE, 3, HEADS).encode(rows)
     assert np.isfinite(logit).tolist() == [True, False, False, True]
     assert logit[0] == pytest.approx(logit[3]) and np.isfinite(attention[[0, 3]]).all() and np.isnan(attention[[1, 2]]).all()
+
+
+def test_rows_are_scored_a_few_at_a_time_and_keep_their_order(spark):
+    class Echo(FeatureModel):
+        def encode(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return np.full(len(rows), float(len(rows))), rows
+
+    table = spark.range(0, 1000, 1, 3).selectExpr("id", "double(id) a", "double(id + 1) b", "if(id = 7, null, 0d) c")
+    got = score_rows(table, Echo(FEATURE, 3, HEADS), ["a", "b", "c"], ["id"]).collect()
+    assert max(r.logit for r in got) <= 8
+    assert sorted(r.id for r in got) == list(range(1000)) and all(r.attention[:2] == [r.id, r.id + 1] for r in got)
+    assert [r.id for r in got if math.isnan(r.attention[2])] == [7]
+    assert score_rows(table.limit(0), Echo(FEATURE, 3, HEADS), ["a", "b", "c"], ["id"]).count() == 0
