@@ -11,6 +11,7 @@ from eventrisk.operators.history import context_features, velocity_columns, velo
 from eventrisk.operators.sequences import context_windows
 from eventrisk.operators.spec import TRANSFER_SPEC
 from eventrisk.plans.transfers import _context_fields, modelled_transfers
+from tests.tables import write_rows
 
 COLS = ["tx_id", "gap", "prior_count", "prior_max", "recent_count", "signal", "prior_sum", "recent_sum"]
 
@@ -42,3 +43,14 @@ def test_context_equals_one_window_per_payee(transfers):
     both = plain.join(cut, "tx_id", "full")
     assert both.count() > 30_000
     assert both.where(~F.col("a").eqNullSafe(F.col("b"))).count() == 0
+
+
+def test_history_is_read_once_and_rows_without_a_step_count_only_as_earlier_ones(spark, tmp_path):
+    """Made-up transfers: one comes twice, one has no step and one no payee."""
+    made = [(1, None, 5.0, "a"), (2, 1, 7.0, "a"), (2, 1, 7.0, "a"), (3, 30, 2.0, "a"), (4, 1, 1.0, "b"), (5, 1, 1.0, None)]
+    rows = [(tx, step, "TRANSFER", amount, "x", 0.0, 0.0, payee, 0.0, 0.0, 0, 0) for tx, step, amount, payee in made]
+    write_rows(spark, str(tmp_path), "transfers", rows)
+    found = velocity_features(modelled_transfers(spark, str(tmp_path)), TRANSFER_SPEC)
+    assert sorted((r.tx_id, r.prior_count, r.prior_sum) for r in found.collect()) == [(2, 1, 5.0), (3, 2, 12.0), (4, 0, 0.0)]
+    ran = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert ran.count("FileScan") == 1
