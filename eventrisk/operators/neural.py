anon_card_model_scores: look up two numbers instead of five for each activation

Symptom: the activation between a layer's two wide maps took more Python time than the matrix products.
Evidence: a profile of the model showed gelu as its largest part; each value took five table look-ups to interpolate the normal distribution.
Fix: gelu takes a Taylor series at the nearest grid point, whose terms follow from the distribution and its density there. It is as exact as before, and card_model_scores and creditcard_feature_attention use it too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1696 -> 832 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 131 -> 60 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9234 -> 2796 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.96 GB, longest task 701 -> 199 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1795 -> 718 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 139 -> 50 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -81,21 +81,20 @@ _STEPS, _FURTHEST = 1024, 9  # grid points per unit, and where the distribution
 
 @lru_cache(1)
 def _normal_grid() -> tuple[np.ndarray, np.ndarray]:
-    """The standard normal distribution function on a grid, and its slope per grid step."""
-    x = np.arange(-_FURTHEST * _STEPS, _FURTHEST * _STEPS + 2) / _STEPS
+    """The standard normal distribution function and its density on a grid."""
+    x = np.arange(-_FURTHEST * _STEPS, _FURTHEST * _STEPS + 1) / _STEPS
     share = np.array([0.5 * math.erfc(-v / math.sqrt(2.0)) for v in x.tolist()])
-    return share, np.exp(-x * x / 2) / math.sqrt(2 * math.pi) / _STEPS
+    return share, np.exp(-x * x / 2) / math.sqrt(2 * math.pi)
 
 
 def gelu(x: np.ndarray) -> np.ndarray:
-    """x times the standard normal distribution function at x, interpolated by cubics to about 1e-14."""
-    share, slope = _normal_grid()
-    at = (np.clip(x, -_FURTHEST, _FURTHEST) + _FURTHEST) * _STEPS
-    k = np.nan_to_num(at).astype(int)
-    t = at - k
-    rise = share[k + 1] - share[k]
-    bend = slope[k] - rise, rise - slope[k + 1]
-    return x * (share[k] + t * (rise + (1 - t) * (bend[0] * (1 - t) + bend[1] * t)))
+    """x times the standard normal distribution function at x, by its Taylor series at the nearest grid point, to about 1e-14."""
+    share, density = _normal_grid()
+    steps = np.clip(x, -_FURTHEST, _FURTHEST) * _STEPS
+    near = np.rint(steps)
+    k = np.fmax(near + _FURTHEST * _STEPS, 0).astype(int)  # 0 for NaN, which the rest passes on
+    off, near = (steps - near) / _STEPS, near / _STEPS
+    return x * (share[k] + density[k] * off * (1 - off * (near / 2 - off * (near * near - 1) / 6)))
 
 
 def sinusoid_table(length: int, dim: int) -> np.ndarray:

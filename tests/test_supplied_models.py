@@ -131,6 +131,7 @@ def test_gelu_is_exact():
     x = np.r_[np.linspace(-12, 12, 9001), 0.0]
     assert np.abs(gelu(x) - [v * normal_share(v) for v in x]).max() < 1e-13
     assert np.isnan(gelu(np.array([np.nan]))).all()
+    assert gelu(np.array([np.inf, 1e300, 40.0])).tolist() == [np.inf, 1e300, 40.0] and gelu(np.zeros((0, 3))).shape == (0, 3)
 
 
 def test_only_the_read_out_token_passes_the_last_layer():
